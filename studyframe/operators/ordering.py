@@ -17,12 +17,12 @@ def sequence_within(df: DataFrame, group: Sequence[str], order: Sequence[Column
     A plain ``row_number`` window sends a whole group to one task. Here the rows are
     range-partitioned on (group, order), so a group holding a large share of the data is spread
     over several tasks; each task numbers its rows locally, and a small per-(group, partition)
-    table of counts supplies the offsets. ``order`` should make rows unique, or tied rows
-    should be interchangeable.
+    table of counts supplies the offsets. ``order`` holds column names (ascending, NULLs
+    first) or sort expressions; it should make rows unique, or tied rows interchangeable.
     """
     group = list(group)
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    sort_keys = [F.col(g).asc_nulls_first() for g in group] + [c.asc_nulls_first() for c in order_cols]
+    order_keys = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
+    sort_keys = [F.col(g).asc_nulls_first() for g in group] + order_keys
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tagged = (df.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
               .withColumn("__part", F.spark_partition_id())
