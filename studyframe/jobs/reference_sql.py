@@ -24,6 +24,11 @@ def _expand(text: str, seen: tuple[str, ...] = ()) -> str:
     return _INCLUDE.sub(repl, text)
 
 
+def expand(text: str) -> str:
+    """A statement with its ``-- include:`` lines replaced by the shared definitions."""
+    return _expand(text)
+
+
 def statement(name: str) -> str:
     """The full SQL statement of one job, shared definitions expanded."""
     return _expand((SQL_DIR / f"{name}.sql").read_text())
