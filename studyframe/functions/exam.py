@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from studyframe import config
-from studyframe.functions.text import DECIMAL_PATTERN, strip
+from studyframe.functions.text import is_number, strip
 
 
 def mean_of_list(col: Column) -> Column:
@@ -19,7 +19,7 @@ def mean_of_list(col: Column) -> Column:
     """
     parts = F.filter(F.transform(F.split(col, ","), lambda p: strip(p)), lambda p: p != "")
     kept = F.transform(parts, lambda p: F.regexp_replace(p, r"\.+$", ""))
-    all_numeric = F.forall(kept, lambda p: p.rlike(DECIMAL_PATTERN))
+    all_numeric = F.forall(kept, is_number)
     values = F.transform(kept, lambda p: p.try_cast("double"))
     total = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
     return F.when(all_numeric & (F.size(kept) > 0), total / F.size(kept)).cast("string")

@@ -2,7 +2,8 @@
 
 The folder layout carries meaning: ``<participant>/final/<file>`` holds the files to read,
 ``<participant>/notes/`` holds cumulative autosaves, and the subtrees ``DQ`` and ``Dry runs``
-hold data that is never analysed.
+hold data that is never analysed. The tests run on every row of large raw tables, so they use
+segment extraction and comparisons rather than backtracking regular expressions.
 """
 
 from __future__ import annotations
@@ -12,31 +13,23 @@ from pyspark.sql import functions as F
 
 from studyframe import config
 
-# Any depth; the parent folder is `final` and its parent all digits; case-sensitive name test.
-RESPONSE_FILE = r"^(?:.*/)?([0-9]+)/final/[^/]*responses_final[^/]*\.csv$"
-# Exactly `<digits>/final/<name>` at the top level.
-TOP_FINAL_FILE = r"^([0-9]+)/final/([^/]+)$"
-_EXCLUDED = "|".join(config.EXCLUDED_FOLDERS)
-EXCLUDED_SEGMENT = rf"(^|/)({_EXCLUDED})(/|$)"
+DIGITS = "0123456789"
 SESSION_IN_NAME = r"_D([0-9]+)S([0-9]+)_"
 
 
-def in_excluded_subtree(path: Column) -> Column:
-    return path.rlike(EXCLUDED_SEGMENT)
-
-
-def is_response_file(path: Column) -> Column:
-    """A survey-response file that the loaders read."""
-    return path.rlike(RESPONSE_FILE) & ~in_excluded_subtree(path)
+def is_digits(col: Column) -> Column:
+    """Non-empty text of ASCII digits only."""
+    return (col != "") & (F.translate(col, DIGITS, "") == "")
 
 
-def response_participant_folder(path: Column) -> Column:
-    return F.regexp_extract(path, RESPONSE_FILE, 1)
+def segment_from_end(path: Column, k: int) -> Column:
+    """The k-th path segment counted from the end (1 = file name); the first segment if fewer."""
+    return F.substring_index(F.substring_index(path, "/", -k), "/", 1)
 
 
-def is_top_final_file(path: Column) -> Column:
-    """Any file directly in a top-level ``<digits>/final/`` folder."""
-    return path.rlike(TOP_FINAL_FILE)
+def file_name(path: Column) -> Column:
+    """Last path segment."""
+    return F.substring_index(path, "/", -1)
 
 
 def top_folder(path: Column) -> Column:
@@ -44,9 +37,40 @@ def top_folder(path: Column) -> Column:
     return F.substring_index(path, "/", 1)
 
 
-def file_name(path: Column) -> Column:
-    """Last path segment."""
-    return F.substring_index(path, "/", -1)
+def in_excluded_subtree(path: Column) -> Column:
+    """Some segment of the path is ``DQ`` or ``Dry runs``."""
+    wrapped = F.concat(F.lit("/"), path, F.lit("/"))
+    hit = None
+    for folder in config.EXCLUDED_FOLDERS:
+        term = wrapped.contains(f"/{folder}/")
+        hit = term if hit is None else hit | term
+    return hit
+
+
+def _in_digit_final_folder(path: Column) -> Column:
+    """The file sits in a ``final`` folder whose parent folder is all digits (any depth)."""
+    return ((segment_from_end(path, 2) == "final") & is_digits(segment_from_end(path, 3))
+            & path.contains("/final/"))
+
+
+def is_response_file(path: Column) -> Column:
+    """A survey-response file the loaders read: in ``<digits>/final/`` at any depth, outside the
+    excluded subtrees, named ``*responses_final*.csv`` (case-sensitive)."""
+    name = file_name(path)
+    return (_in_digit_final_folder(path) & name.contains("responses_final") & name.endswith(".csv")
+            & ~in_excluded_subtree(path))
+
+
+def response_participant_folder(path: Column) -> Column:
+    """The all-digit folder above ``final``."""
+    return segment_from_end(path, 3)
+
+
+def is_top_final_file(path: Column) -> Column:
+    """Any file directly in a top-level ``<digits>/final/`` folder."""
+    top = top_folder(path)
+    name = file_name(path)
+    return is_digits(top) & (name != "") & (path == F.concat(top, F.lit("/final/"), name))
 
 
 def is_note_file(path: Column) -> Column:
@@ -62,10 +86,6 @@ def session_from_name(name: Column) -> tuple[Column, Column]:
     return day.try_cast("int"), session.try_cast("int")
 
 
-def is_digits(col: Column) -> Column:
-    return col.rlike(r"^[0-9]+$")
-
-
 def folder_number(folder: Column) -> Column:
     """Numeric value of an all-digit folder name, as used by the exclusion tracker."""
     return F.when(is_digits(folder), folder.try_cast("bigint"))

@@ -5,23 +5,33 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number with an optional sign, fraction and exponent ("3", "+0.50", "1e2").
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+# Whitespace removed by ``strip``: space, tab, line feed, carriage return, form feed, vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
+# Characters a decimal number can hold; any other character rules a text out before casting.
+NUMBER_CHARS = "0123456789+-.eE"
 
 
 def strip(col: Column) -> Column:
     """Remove leading and trailing whitespace, tabs and line breaks included."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def to_number(col: Column) -> Column:
     """Trimmed text read as a double when it is a decimal number, else NULL.
 
-    The pattern guard keeps out texts that a bare cast would accept but a person would not
-    call a number, such as ``1d`` or ``NaN``.
+    Texts with any character other than digits, signs, a point or an exponent mark are
+    ruled out first, which keeps out what a bare cast would accept but a person would not call
+    a number (``1d``, ``NaN``, ``Infinity``); the cast then rejects malformed arrangements.
     """
     text = strip(col)
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    return F.when(F.translate(text, NUMBER_CHARS, "") == "", text.try_cast("double"))
+
+
+def is_number(col: Column) -> Column:
+    """The trimmed text is a decimal number."""
+    return to_number(col).isNotNull()
 
 
 def to_int(col: Column) -> Column:

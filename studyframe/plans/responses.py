@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from studyframe import config
 from studyframe.functions import labels, paths
-from studyframe.functions.text import strip, to_number, DECIMAL_PATTERN
+from studyframe.functions.text import is_number, strip, to_number
 from studyframe.operators import clean, enrich, stats
 from studyframe.sources.csv_files import CsvRead, read_csv_files
 
@@ -29,7 +29,7 @@ COHORT_COLUMNS = ("source_file", "line_no", "participant_id", "moderator", "devi
 
 def header_has(name: str, header: str = "header") -> Column:
     """The file's header names ``name`` exactly among its comma-separated names."""
-    return F.array_contains(F.split(F.col(header), ","), name)
+    return F.concat(F.lit(","), F.col(header), F.lit(",")).contains(f",{name},")
 
 
 def missing_columns(required: Sequence[str], header: str = "header") -> Column:
@@ -113,11 +113,11 @@ def prepare_cohort_responses(raw: DataFrame, master: DataFrame,
 def quality_report(raw: DataFrame) -> DataFrame:
     """Per eligible file: rows, unparseable responses, missed prompts, rows without and with a response."""
     text = strip(F.col("response_raw"))
-    numeric = to_number(F.col("response_raw")).isNotNull()
+    numeric = is_number(F.col("response_raw"))
     missed = F.col("missed").eqNullSafe(True)
     return (eligible(raw).groupBy("source_file").agg(
         F.count("*").cast("bigint").alias("rows"),
-        F.count_if((text != "") & ~text.rlike(DECIMAL_PATTERN)).cast("bigint").alias("unparseable"),
+        F.count_if((text != "") & ~numeric).cast("bigint").alias("unparseable"),
         F.count_if(missed).cast("bigint").alias("missed"),
         F.count_if(~missed & ~numeric).cast("bigint").alias("no_response"),
         F.count_if(~missed & numeric).cast("bigint").alias("kept"),
@@ -126,7 +126,7 @@ def quality_report(raw: DataFrame) -> DataFrame:
 
 def quarantine(raw: DataFrame) -> DataFrame:
     """Rows of eligible files that cleaning drops for want of a numeric response, with the reason."""
-    numeric = to_number(F.col("response_raw")).isNotNull()
+    numeric = is_number(F.col("response_raw"))
     missed = F.col("missed").eqNullSafe(True)
     return (eligible(raw).filter(missed | ~numeric)
             .select("source_file", "line_no", "participant_id", "response_raw", "missed",

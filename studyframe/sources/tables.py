@@ -7,10 +7,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from studyframe.sources import schemas
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One table of a data folder, stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """One table of a data folder, stored as ``<root>/<name>.parquet``, with its fixed schema if known."""
+    reader = spark.read
+    schema = schemas.TABLES.get(name)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def shared_dir(spark: SparkSession) -> str:
