@@ -10,26 +10,31 @@ from pyspark.sql import functions as F
 
 from studyframe.functions import labels
 from studyframe.plans import exams
-from studyframe.sources.tables import read_table
+from studyframe.sources.tables import new_output_dir, read_table, write_parquet
 
 # Rank accuracy of approximate quartiles: a rank error of at most n / 10,000.
 APPROX_ACCURACY = 10_000
 
 
-def load_exam_data(spark: SparkSession, root: str) -> DataFrame:
+def typed_exams(spark: SparkSession, root: str) -> DataFrame:
     """Typed exam table with dates, study days, session metadata and 19 parsed metrics."""
     return exams.prepare_exams(read_table(spark, root, "exam_records"), read_table(spark, root, "session_lookup"))
 
 
+def load_exam_data(spark: SparkSession, root: str) -> DataFrame:
+    """The typed exam table, written as Parquet and read back for the exam views."""
+    return write_parquet(typed_exams(spark, root), f"{new_output_dir(spark, 'exams')}/typed_exams")
+
+
 def exam_observations(spark: SparkSession, root: str) -> DataFrame:
     """Every measurement of every metric, labelled valid, failed or missing."""
-    obs = exams.observations(load_exam_data(spark, root))
+    obs = exams.observations(typed_exams(spark, root))
     return obs.select("metric", "row_no", "participant_id", "study_day", "daily_session", "phase", "phase_order",
                       "device_type", "session_type", "moderator", "value", "status")
 
 
 def _deltas(spark: SparkSession, root: str) -> DataFrame:
-    return exams.deltas(exams.observations(load_exam_data(spark, root)))
+    return exams.deltas(exams.observations(typed_exams(spark, root)))
 
 
 def exam_deltas(spark: SparkSession, root: str) -> DataFrame:
@@ -75,22 +80,22 @@ def facet_cells(spark: SparkSession, root: str) -> DataFrame:
 
 def exam_phase_means(spark: SparkSession, root: str) -> DataFrame:
     """Mean valid Pre and Post value per metric."""
-    return exams.phase_means(exams.observations(load_exam_data(spark, root)))
+    return exams.phase_means(exams.observations(typed_exams(spark, root)))
 
 
 def exam_phase_means_by_group(spark: SparkSession, root: str) -> DataFrame:
     """Mean valid Pre and Post value per metric, device type and session type."""
-    return exams.phase_means(exams.observations(load_exam_data(spark, root)), ["device_type", "session_type"])
+    return exams.phase_means(exams.observations(typed_exams(spark, root)), ["device_type", "session_type"])
 
 
 def exam_valid_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of valid Pre and Post values per metric and session."""
-    return exams.valid_pairs(exams.observations(load_exam_data(spark, root)))
+    return exams.valid_pairs(exams.observations(typed_exams(spark, root)))
 
 
 def exam_failure_rates(spark: SparkSession, root: str) -> DataFrame:
     """Valid, failed and missing counts per metric and phase."""
-    return exams.failure_rates(exams.observations(load_exam_data(spark, root)))
+    return exams.failure_rates(exams.observations(typed_exams(spark, root)))
 
 
 def exam_study_days(spark: SparkSession, root: str) -> DataFrame:

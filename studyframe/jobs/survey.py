@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from studyframe import config
 from studyframe.operators import enrich, ordering, stats
 from studyframe.plans import responses, timecourse
-from studyframe.sources.tables import read_table
+from studyframe.sources.tables import new_output_dir, read_table
 
 # Participants picked in the dashboard's selector for the selection view.
 SELECTED_PARTICIPANTS = ("1000", "900", "0")
@@ -154,5 +154,15 @@ def rejected_response_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def response_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per eligible response file: rows, unparseable, missed, without and with a response."""
-    return responses.quality_report(read_table(spark, root, "survey_prompts"))
+    """Per eligible response file: rows, unparseable, missed, without and with a response.
+
+    The rows that cleaning drops are written to a quarantine table beside the report.
+    """
+    raw = read_table(spark, root, "survey_prompts")
+    responses.quarantine(raw).write.parquet(f"{new_output_dir(spark, 'response-quality')}/quarantine")
+    return responses.quality_report(raw)
+
+
+def response_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of eligible response files dropped for a missed prompt or no numeric response, with the reason."""
+    return responses.quarantine(read_table(spark, root, "survey_prompts"))
