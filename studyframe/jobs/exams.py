@@ -26,15 +26,19 @@ def load_exam_data(spark: SparkSession, root: str) -> DataFrame:
     return write_parquet(typed_exams(spark, root), f"{new_output_dir(spark, 'exams')}/typed_exams")
 
 
+def _observations(spark: SparkSession, root: str) -> DataFrame:
+    return exams.observations(read_table(spark, root, "exam_records"), read_table(spark, root, "session_lookup"))
+
+
 def exam_observations(spark: SparkSession, root: str) -> DataFrame:
     """Every measurement of every metric, labelled valid, failed or missing."""
-    obs = exams.observations(typed_exams(spark, root))
+    obs = _observations(spark, root)
     return obs.select("metric", "row_no", "participant_id", "study_day", "daily_session", "phase", "phase_order",
                       "device_type", "session_type", "moderator", "value", "status")
 
 
 def _deltas(spark: SparkSession, root: str) -> DataFrame:
-    return exams.deltas(exams.observations(typed_exams(spark, root)))
+    return exams.deltas(_observations(spark, root))
 
 
 def exam_deltas(spark: SparkSession, root: str) -> DataFrame:
@@ -80,22 +84,22 @@ def facet_cells(spark: SparkSession, root: str) -> DataFrame:
 
 def exam_phase_means(spark: SparkSession, root: str) -> DataFrame:
     """Mean valid Pre and Post value per metric."""
-    return exams.phase_means(exams.observations(typed_exams(spark, root)))
+    return exams.phase_means(_observations(spark, root))
 
 
 def exam_phase_means_by_group(spark: SparkSession, root: str) -> DataFrame:
     """Mean valid Pre and Post value per metric, device type and session type."""
-    return exams.phase_means(exams.observations(typed_exams(spark, root)), ["device_type", "session_type"])
+    return exams.phase_means(_observations(spark, root), ["device_type", "session_type"])
 
 
 def exam_valid_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of valid Pre and Post values per metric and session."""
-    return exams.valid_pairs(exams.observations(typed_exams(spark, root)))
+    return exams.valid_pairs(_observations(spark, root))
 
 
 def exam_failure_rates(spark: SparkSession, root: str) -> DataFrame:
     """Valid, failed and missing counts per metric and phase."""
-    return exams.failure_rates(exams.observations(typed_exams(spark, root)))
+    return exams.failure_rates(_observations(spark, root))
 
 
 def exam_study_days(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyframe import config
@@ -29,41 +29,58 @@ def dated(raw: DataFrame) -> DataFrame:
     return ordering.dense_rank_within(with_date, "participant_id", "exam_date", "study_day")
 
 
+def with_session_meta(raw: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Exam rows with date, study day, session metadata and age bin; several lookup matches give several rows."""
+    rows = dated(raw)
+    meta = lookup.select(*PAIR_KEY, "device_type", "session_type", "moderator", "intake_score", "age")
+    return rows.join(meta, list(PAIR_KEY), "left").withColumn("age_bin", labels.age_bin(F.col("age")))
+
+
+def parsed_metric(text: Column, parser: Column) -> tuple[Column, Column]:
+    """(number, failure flag) of a metric's text given the name of its parser.
+
+    The text is first rewritten by its parser (list mean, fraction denominator); both the number
+    and the failure flag are read from the rewritten text.
+    """
+    rewritten = (F.when(parser == "list", exam_text.mean_of_list(text))
+                 .when(parser == "fraction", exam_text.fraction_denominator(text)).otherwise(text))
+    return to_number(rewritten), exam_text.is_failure(rewritten)
+
+
 def prepare_exams(raw: DataFrame, lookup: DataFrame, metrics: Sequence[Metric] = config.METRICS) -> DataFrame:
     """Typed exam table: date, study day, session metadata, and a number and failure flag per metric.
 
-    Each metric's text is first rewritten by its parser (list mean, fraction denominator); the
-    number and the failure flag are both read from the rewritten text. The day is ranked over
-    all rows before any filter. Several lookup matches give several rows.
+    The day is ranked over all rows before any filter.
     """
-    rows = dated(raw)
-    meta = lookup.select(*PAIR_KEY, "device_type", "session_type", "moderator", "intake_score", "age")
-    joined = rows.join(meta, list(PAIR_KEY), "left")
+    joined = with_session_meta(raw, lookup)
     metric_cols = []
     for m in metrics:
-        text = exam_text.rewrite(F.col(m.name), m.parser)
-        metric_cols += [to_number(text).alias(f"{m.name}_numeric"), exam_text.is_failure(text).alias(f"{m.name}_failed")]
+        number, failed = parsed_metric(F.col(m.name), F.lit(m.parser))
+        metric_cols += [number.alias(f"{m.name}_numeric"), failed.alias(f"{m.name}_failed")]
     return joined.select(
         "row_no", "participant_id", "exam_date", "study_day", "daily_session", "phase", "time_raw", "examiner",
-        "device_type", "session_type", "moderator", "intake_score", "age",
-        labels.age_bin(F.col("age")).alias("age_bin"), *metric_cols)
+        "device_type", "session_type", "moderator", "intake_score", "age", "age_bin", *metric_cols)
 
 
-def observations(exams: DataFrame, metrics: Sequence[Metric] = config.METRICS) -> DataFrame:
+def observations(raw: DataFrame, lookup: DataFrame, metrics: Sequence[Metric] = config.METRICS) -> DataFrame:
     """One row per exam row and metric, labelled ``failed``, ``valid`` or ``missing``.
 
-    Only failure-tracking metrics can be ``failed``; the rest ignore their flags.
+    The sheet is unpivoted to (metric, text) first and each text parsed by one expression that
+    switches on the metric's parser, so the plan stays the same size for any number of
+    metrics. Only failure-tracking metrics can be ``failed``; the rest ignore their flags.
     """
-    entries = F.array(*[F.struct(F.lit(m.name).alias("metric"), F.col(f"{m.name}_numeric").alias("value"),
-                                 (F.col(f"{m.name}_failed") & F.lit(m.tracks_failures)).alias("failed"))
+    entries = F.array(*[F.struct(F.lit(m.name).alias("metric"), F.col(m.name).alias("text"),
+                                 F.lit(m.parser).alias("parser"), F.lit(m.tracks_failures).alias("tracks"))
                         for m in metrics])
-    long = exams.select("row_no", *PAIR_KEY, "phase", "examiner", *META, F.explode(entries).alias("__m"))
-    status = (F.when(F.col("__m.failed"), F.lit("failed")).when(F.col("__m.value").isNotNull(), F.lit("valid"))
+    base = with_session_meta(raw, lookup)
+    long = base.select("row_no", *PAIR_KEY, "phase", "examiner", *META, F.explode(entries).alias("__m"))
+    number, failed = parsed_metric(F.col("__m.text"), F.col("__m.parser"))
+    long = long.withColumns({"value": number, "failed": failed & F.col("__m.tracks")})
+    status = (F.when(F.col("failed"), F.lit("failed")).when(F.col("value").isNotNull(), F.lit("valid"))
               .otherwise(F.lit("missing")))
     return long.select(F.col("__m.metric").alias("metric"), "row_no", *PAIR_KEY, "phase",
                        labels.level_position(F.col("phase"), config.PHASE_ORDER).alias("phase_order"),
-                       "examiner", *META, F.col("__m.value").alias("value"), status.alias("status"),
-                       F.col("__m.failed").alias("failed"))
+                       "examiner", *META, "value", status.alias("status"), "failed")
 
 
 def deltas(obs: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from studyframe.functions import paths
 from studyframe.plans import files, responses
 from studyframe.sources import upsert
 from studyframe.sources.csv_files import CSV_OPTIONS, bind_records, select_records, wide_schema
+from studyframe.sources.tables import bounded_listing
 
 CHANGED = ("NEW", "UPDATED")
 
@@ -51,9 +52,10 @@ def refresh_responses(spark: SparkSession, files_root: str, plan: DataFrame, mas
     if not wanted:
         return False
     root = files_root.rstrip("/")
-    scan = spark.read.schema(wide_schema()).options(**CSV_OPTIONS).csv([f"{root}/{p}" for p in wanted])
-    read = bind_records(select_records(scan, root, paths.is_response_file), config.RESPONSE_FIELDS)
-    current = upsert.read(spark, table)
-    rows = responses.prepare_responses(read.rows, master).select(*current.columns)
-    keys = changed.select(F.col("rel_path").alias("source_file"))
-    return upsert.upsert(spark, table, keys, rows, "source_file", staging_root)
+    with bounded_listing(spark):
+        scan = spark.read.schema(wide_schema()).options(**CSV_OPTIONS).csv([f"{root}/{p}" for p in wanted])
+        read = bind_records(select_records(scan, root, paths.is_response_file), config.RESPONSE_FIELDS)
+        current = upsert.read(spark, table)
+        rows = responses.prepare_responses(read.rows, master).select(*current.columns)
+        keys = changed.select(F.col("rel_path").alias("source_file"))
+        return upsert.upsert(spark, table, keys, rows, "source_file", staging_root)

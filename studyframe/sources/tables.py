@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,3 +54,25 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> DataFram
     """Write a table as Parquet and return it read back, which also cuts the lineage."""
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def bounded_listing(spark: SparkSession) -> Iterator[None]:
+    """List explicit file paths with one task per core instead of up to one task per path.
+
+    Reads given many explicit files (a file stream's micro-batch, a list of changed files)
+    check each path in a listing job whose task count is capped by this setting; thousands of
+    one-file tasks cost far more than the checks. The session's own value is restored after.
+    """
+    previous = spark.conf.get(LISTING_PARALLELISM, None)
+    spark.conf.set(LISTING_PARALLELISM, str(max(1, spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(LISTING_PARALLELISM)
+        else:
+            spark.conf.set(LISTING_PARALLELISM, previous)

@@ -19,6 +19,7 @@ from studyframe import config
 from studyframe.functions import paths
 from studyframe.operators.enrich import excluded_pids
 from studyframe.sources.csv_files import CSV_OPTIONS, WIDTH, bind_records, select_records, wide_schema
+from studyframe.sources.tables import bounded_listing
 
 # Files dated long before they arrive are still new: the stream's age limit is set far out.
 MAX_FILE_AGE = "36500d"
@@ -54,9 +55,10 @@ def ingest_new_files(spark: SparkSession, source_root: str, table: str, checkpoi
             rows = rows.select(*columns)
         rows.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
-    query = (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    with bounded_listing(spark):
+        query = (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
 
 
 RAW_RESPONSE_COLUMNS = ("source_file", "line_no", "file_modified", "header", "participant_id", "moderator",
