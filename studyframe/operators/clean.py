@@ -62,6 +62,23 @@ def filter_keys(df: DataFrame, **equals) -> DataFrame:
     return df.filter(cond)
 
 
+def normalize_id(col: Column) -> Column:
+    """All-digit IDs without leading zeros (``0123`` and ``123`` agree); other IDs unchanged.
+
+    The study's queries match IDs as exact text; this is for callers that want numeric IDs.
+    """
+    digits = (col != "") & (F.translate(col, "0123456789", "") == "")
+    return F.when(digits, F.regexp_replace(col, r"^0+(?=.)", "")).otherwise(col)
+
+
+def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
+    """Stack tables by column name, keeping duplicates and filling absent columns with NULL."""
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
+
+
 def elapsed_minutes(has_target: Column, target_s: Column, global_s: Column) -> Column:
     """Scheduled minutes when the file has a target column (a blank target stays NULL), else actual."""
     return F.when(has_target, target_s).otherwise(global_s) / 60.0

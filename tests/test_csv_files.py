@@ -114,3 +114,27 @@ def test_quoted_multiline_notes(spark, scratch):
     assert len(got) == 3
     rejected = {r["source_file"] for r in read.files.filter("rejected").collect()}
     assert rejected == {"202/final/202_D1S1_notes_final.csv", "203/final/203_D1S1_notes_final.csv"}
+
+
+def test_list_files(spark, scratch):
+    from studyframe.plans import files
+    from studyframe.sources.listing import list_files
+
+    root = str(scratch)
+    make_tree(root)
+    listed = list_files(spark, root)
+    got = {r["rel_path"]: r["size_bytes"] for r in listed.collect()}
+    assert "Dry runs/106/final/106_responses_final.csv" in got and "108/final/108+x_responses_final.csv" in got
+    assert got["104/final/104_responses_final_bad.csv"] == len("Participant ID,Study Day,Daily Session\n104,1,1\n")
+    eligible = {r["rel_path"] for r in files.response_files(listed).collect()}
+    assert "DQ/105/final/105_responses_final.csv" not in eligible
+    assert "0102/final/0102_old_responses_final_1.csv" in eligible
+
+
+def test_union_and_ids(spark):
+    from studyframe.operators.clean import normalize_id, union_by_name
+
+    a = spark.createDataFrame([("0123", 1)], "id string, x int")
+    b = spark.createDataFrame([("Test",)], "id string")
+    out = union_by_name([a, b]).select(normalize_id(F.col("id")).alias("id"), "x").collect()
+    assert [tuple(r) for r in out] == [("123", 1), ("Test", None)]
