@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from studyframe.jobs import exams, files, notes, questionnaire, reference_sql, reports, survey
+from studyframe.jobs import exams, files, notes, questionnaire, sql_statements, reports, survey
 from tests.compare import assert_same
 
 MODULES = (survey, questionnaire, files, exams, notes, reports)
@@ -21,18 +21,18 @@ def job(name):
     return None
 
 
-JOBS = [n for n in reference_sql.available() if job(n) is not None]
+JOBS = [n for n in sql_statements.available() if job(n) is not None]
 
 
 def test_every_statement_has_a_job():
-    assert set(JOBS) == set(reference_sql.available())
+    assert set(JOBS) == set(sql_statements.available())
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_statement(spark, data_root, folder, name):
     root = str(data_root / folder)
-    assert_same(job(name)(spark, root), reference_sql.statement(name), root)
+    assert_same(job(name)(spark, root), sql_statements.statement(name), root)
 
 
 def test_flagship_shape(spark, data_root):
