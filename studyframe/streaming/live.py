@@ -3,8 +3,8 @@
 Each summary is a Structured Streaming aggregation over the raw table that
 :mod:`studyframe.streaming.ingest` appends to. Spark keeps the aggregation state in the
 query's checkpoint, so a restarted job continues from it. In complete mode every trigger
-hands the whole (small) state to ``foreachBatch``, which derives the summary and rewrites the
-output table. Runs use ``availableNow``.
+hands the whole state, one row per summary group, to ``foreachBatch``, which derives the
+summary and rewrites the output table. Runs use ``availableNow``.
 """
 
 from __future__ import annotations
@@ -35,27 +35,30 @@ def _stream(spark: SparkSession, table: str) -> DataFrame:
 
 def live_time_course(spark: SparkSession, raw_table: str, master: DataFrame, output: str, checkpoint: str,
                      survey: str = config.MISC_SURVEY) -> None:
-    """The device time course with participants, from partial sums per (minute, device, participant).
+    """The device time course, kept by two streaming aggregations over the same rows.
 
-    Grouping by participant as well lets the exact distinct count come from the same state;
-    ratings are small numbers, so sums of values and squares give the variance exactly enough.
+    One keeps mean, standard deviation and count per (minute, device); the other keeps one row
+    per participant, so the exact distinct count comes from it. The state is the groups plus the
+    participants, not their product. Participants are counted before groups with NULL keys are
+    left out. Read the result with :func:`read_live_time_course`.
     """
     rows = responses.clean_rows(_stream(spark, raw_table), config.DASHBOARD_REQUIRED)
     rows = enrich.join_locations(rows.filter(F.col("survey_type") == survey), enrich.session_locations(master))
-    partial = rows.groupBy("time_minutes", "device_type", "participant_id").agg(
-        F.count("response").alias("n"), F.sum("response").alias("s"),
-        F.sum(F.col("response") * F.col("response")).alias("ss"))
-
-    def finish(state: DataFrame) -> DataFrame:
-        groups = state.dropna(subset=["time_minutes", "device_type"]).groupBy("time_minutes", "device_type").agg(
-            F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("ss").alias("ss"))
-        var = F.greatest(F.lit(0.0), (F.col("ss") - F.col("s") * F.col("s") / F.col("n")) / (F.col("n") - 1))
-        return groups.select(
-            "time_minutes", "device_type", (F.col("s") / F.col("n")).alias("mean"),
-            F.when(F.col("n") > 1, F.sqrt(var) / F.sqrt(F.col("n"))).alias("sem"), F.col("n").cast("bigint"),
-            stats.participant_count(state).cast("bigint").alias("participants"))
-
-    _run(partial, finish, output, checkpoint)
+    keys = ["time_minutes", "device_type"]
+    groups = rows.dropna(subset=keys).groupBy(*keys).agg(
+        F.avg("response").alias("mean"), F.stddev_samp("response").alias("__sd"), F.count("response").alias("n"))
+    people = rows.filter(F.col("participant_id").isNotNull()).groupBy("participant_id").agg(F.count("*").alias("rows"))
+    _run(groups, lambda state: state, f"{output}/groups", f"{checkpoint}/groups")
+    _run(people, lambda state: state, f"{output}/participants", f"{checkpoint}/participants")
+
+
+def read_live_time_course(spark: SparkSession, output: str) -> DataFrame:
+    """The live time course: mean, standard error, count and participants per minute and device."""
+    groups = spark.read.parquet(f"{output}/groups")
+    people = spark.read.parquet(f"{output}/participants")
+    return groups.select("time_minutes", "device_type", "mean", (F.col("__sd") / F.sqrt(F.col("n"))).alias("sem"),
+                         F.col("n").cast("bigint"),
+                         stats.participant_count(people).cast("bigint").alias("participants"))
 
 
 def live_outcome_flags(spark: SparkSession, raw_table: str, output: str, checkpoint: str,

@@ -76,7 +76,7 @@ def test_live_time_course_follows_arrivals(spark, scratch):
     def run():
         ingest.ingest_response_files(spark, src, raw, str(scratch / "ck1"))
         live.live_time_course(spark, raw, master, str(scratch / "out"), str(scratch / "ck2"))
-        return spark.read.parquet(str(scratch / "out")).first()
+        return live.read_live_time_course(spark, str(scratch / "out")).first()
 
     first = run()
     assert (first["mean"], first["n"], first["participants"]) == (2.0, 2, 1)
