@@ -94,8 +94,7 @@ def dimension_values(spark: SparkSession, root: str) -> DataFrame:
     parts = [firsts.select(F.lit("survey_type").alias("dimension"), F.col("survey_type").alias("value"),
                            F.lit(0).alias("__appended"), F.col("__first.source_file").alias("__k1"),
                            F.col("__first.line_no").alias("__k2"))]
-    spark_ = df.sparkSession
-    parts.append(spark_.range(1).select(F.lit("survey_type").alias("dimension"),
+    parts.append(spark.range(1).select(F.lit("survey_type").alias("dimension"),
                                         F.lit(config.QUESTIONNAIRE_LABEL).alias("value"), F.lit(1).alias("__appended"),
                                         F.lit("").alias("__k1"), F.lit(0).alias("__k2")))
     for dim in ("participant_id", "device_type", "session_type", "moderator"):

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studyframe.operators.enrich import null_safe_on
 
 
 def sequence_within(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
@@ -57,6 +56,3 @@ def first_seen_positions(df: DataFrame, col: str, order: Sequence[str]) -> DataF
     """Distinct non-NULL values with the smallest ``order`` tuple at which each occurs."""
     first = F.min(F.struct(*[F.col(o) for o in order]))
     return df.filter(F.col(col).isNotNull()).groupBy(col).agg(first.alias("__first"))
-
-
-__all__ = ["dense_rank_within", "first_seen_positions", "null_safe_on", "sequence_within"]

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from studyframe import config
 from studyframe.plans import ingest, notes, responses
-from studyframe.sources.csv_files import read_csv_files
 
 FULL = ("Participant ID,Moderator Initials,Device Type,Session Type,Study Day,Daily Session,Survey Type,Timestamp,"
         "Global Time (seconds),Target Time (seconds),Deviation (seconds),Response,Focus,Missed")
