@@ -5,7 +5,9 @@ buckets that hold changed files: their kept rows plus the new rows are staged in
 folder first, then written over those buckets with dynamic partition overwrite, and only then
 is the list of applied files appended to the table's manifest. A failed run leaves the
 manifest without that run, and running again recomputes the same change. Nothing outside the
-changed files' keys is ever removed. Replacing is not atomic across buckets.
+changed files' keys is ever removed. Every rewritten bucket also gets one marker row, so a
+bucket whose rows all belonged to replaced files is still overwritten; :func:`read` drops the
+markers. Replacing is not atomic across buckets.
 """
 
 from __future__ import annotations
@@ -23,15 +25,18 @@ def bucket_of(key: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+MARKER = "__marker"
+
+
 def create(df: DataFrame, table: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Write a new file-keyed table."""
-    df.withColumn("bucket", bucket_of(F.col(key), buckets)).write.mode("errorifexists").partitionBy(
-        "bucket").parquet(table)
+    (df.withColumn(MARKER, F.lit(False)).withColumn("bucket", bucket_of(F.col(key), buckets))
+     .write.mode("errorifexists").partitionBy("bucket").parquet(table))
 
 
 def read(spark: SparkSession, table: str) -> DataFrame:
-    """The table's rows, without the bucket column."""
-    return spark.read.parquet(table).drop("bucket")
+    """The table's rows, without markers and the bucket column."""
+    return spark.read.parquet(table).filter(~F.col(MARKER)).drop("bucket", MARKER)
 
 
 def upsert(spark: SparkSession, table: str, changed_keys: DataFrame, rows: DataFrame, key: str,
@@ -47,9 +52,14 @@ def upsert(spark: SparkSession, table: str, changed_keys: DataFrame, rows: DataF
     staging = f"{staging_root}/upsert-{run}"
     affected = changed.select("bucket").distinct()
     current = spark.read.parquet(table)
-    kept = current.join(affected, "bucket", "left_semi").join(changed.select(key), key, "left_anti")
-    fresh = rows.withColumn("bucket", bucket_of(F.col(key), buckets)).select(*current.columns)
-    kept.unionByName(fresh).write.partitionBy("bucket").parquet(staging)
+    kept = (current.filter(~F.col(MARKER)).join(affected, "bucket", "left_semi")
+            .join(changed.select(key), key, "left_anti"))
+    fresh = (rows.withColumn(MARKER, F.lit(False)).withColumn("bucket", bucket_of(F.col(key), buckets))
+             .select(*current.columns))
+    markers = affected.select(*[F.lit(None).cast(f.dataType).alias(f.name) if f.name not in (MARKER, "bucket")
+                                else (F.lit(True).alias(MARKER) if f.name == MARKER else F.col("bucket"))
+                                for f in current.schema.fields])
+    kept.unionByName(fresh).unionByName(markers).write.partitionBy("bucket").parquet(staging)
     (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(table))
     changed.select(key, F.lit(run).alias("run"), F.current_timestamp().alias("applied_at")).write.mode(

@@ -27,6 +27,13 @@ def test_upsert_replaces_whole_files_and_keeps_others(spark, scratch):
     assert spark.read.parquet(table + "_manifest").count() == 2
     nothing = spark.createDataFrame([], "source_file string")
     assert not upsert.upsert(spark, table, nothing, new_rows, "source_file", str(scratch / "stage"), buckets=4)
+    # A replaced file with no rows left empties its bucket when it was the bucket's only file.
+    one = str(scratch / "one")
+    upsert.create(base.filter("source_file = 'b'"), one, "source_file", buckets=1)
+    empty = spark.createDataFrame([], "source_file string, line_no int, v double")
+    assert upsert.upsert(spark, one, keys.union(spark.createDataFrame([("b",)], "source_file string")), empty,
+                         "source_file", str(scratch / "stage1"), buckets=1)
+    assert upsert.read(spark, one).count() == 0
 
 
 def test_sync_is_idempotent(spark, scratch):
