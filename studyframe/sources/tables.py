@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -24,16 +25,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared scratch folder: the session's checkpoint directory.
 
-    Only a session without one gets a folder of its own under the system temporary
-    directory, which suits a single machine.
+    A local session without one gets a folder of its own under the system temporary directory. A
+    cluster's session must name a folder that all its machines share.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="studyframe-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not context.getCheckpointDir() and not re.match(r"local(\[|$)", context.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="studyframe-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def new_output_dir(spark: SparkSession, label: str) -> str:
