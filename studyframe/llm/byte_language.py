@@ -20,7 +20,7 @@ from studyframe.llm.samples import some_rows
 UNKNOWN = "und"
 #: The sample: so many documents, and from each so many pieces of so many characters, spread over its whole text.
 DOCUMENTS, PIECES, PIECE = 4000, 12, 64
-HIDDEN, TRAIN_WIDTH, BATCH, STEPS = 12, 48, 384, 350
+HIDDEN, TRAIN_WIDTH, BATCH, STEPS = 12, 48, 256, 160
 #: Texts are read in windows of so many bytes, of which so many are computed at once.
 WIDTH, TOGETHER = 96, 2048
 _PAD = 256  # follows the last byte of a text that doesn't fill its window

@@ -91,6 +91,7 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle: int = 5, percent
         none = np.zeros(0, np.uint64)
         return pa.StructArray.from_arrays([_longs([item_keys(f) if f.size else none for f, _ in rows]),
                                            _longs([own for _, own in rows])], ["keys", "shingles"])
+    keyed_items = keyed_items.asNondeterministic()  # computed once, not again for filters on it
 
     listed = write_parquet(items.select(F.col(item_id).alias("item_id"), keyed_items(item_text).alias("k")).select("item_id", "k.*")
                            .where(F.size("shingles") > 0).withColumn("item", F.xxhash64("item_id", "shingles"))
@@ -116,6 +117,7 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle: int = 5, percent
                     keys.append(own[sieve.may_contain(known_keys, own)])
                     hits.append(np.unique(found[a:b][shared[a:b]]) if keys[-1].size else found[:0])
             yield pa.StructArray.from_arrays([_longs(keys), _longs(hits)], ["keys", "shingles"])
+    keyed_documents = keyed_documents.asNondeterministic()  # computed once, not again for filters on it
 
     found = write_parquet(
         docs.select(F.col(doc_id).alias("doc_id"), _row(doc_id, text).alias("row"), keyed_documents(text).alias("k"))

@@ -170,6 +170,7 @@ def low_importance(pages: DataFrame) -> DataFrame:
                 whole = zlib.crc32(page.encode("utf-8", "replace"))
                 rows.append([{"node": n, "layout": a, "content": b, "page": whole} for n, (a, b) in merged.items()])
             yield pa.array(rows, pa.list_(pa.struct([(k, pa.int64()) for k in ("node", "layout", "content", "page")])))
+    tree = tree.asNondeterministic()  # computed once, not again for filters on it
 
     seen = pages.select("host", F.explode(tree("html")).alias("n")).select("host", "n.*")
     kinds = ("layout", "content", "page")
