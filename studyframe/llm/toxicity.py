@@ -31,9 +31,13 @@ _AS_SIGN, _PUT_IN, _DRAWN_OUT = math.log(0.1), math.log(0.002), math.log(0.3)
 #: Most labelled documents that a lexicon is learned from.
 LABELLED = 6000
 #: A lexicon entry must be found in so many different toxic documents, and be toxic so often.
-LEAST_TOXIC, LEAST_SHARE = 3, 0.85
+LEAST_TOXIC, LEAST_SHARE = 3, 0.8
+#: Entries toxic so often are learned even where others explain the same documents.
+SURE = 0.97
 #: Beginnings of words of these lengths are entries too, as endings vary.
 BEGINNINGS = (3, 4, 5, 6, 7, 8)
+#: Of so many learned words with one beginning, the beginning is learned instead.
+ENDINGS = 3
 #: Words that a task remembers before it starts anew.
 REMEMBERED = 500_000
 #: Texts of the corpus are folded to these classes: not a letter, a to z, other letters.
@@ -151,13 +155,13 @@ class PlainWords:
     def of(self, text: str) -> set[str]:
         seen = set(text.split())
         seen.update(_SPACED.findall(text))
-        for word in seen - self.nothing - self.found.keys():
+        for word in [w for w in seen if w not in self.nothing and w not in self.found]:
             plain = plain_word(word, self.model)
             if self.lexicon is None or self._known(plain):
                 self.found[word] = plain
             else:
                 self.nothing.add(word)
-        result = {self.found[word] for word in seen & self.found.keys()}
+        result = {self.found[word] for word in seen if word in self.found}
         if len(self.nothing) + len(self.found) > REMEMBERED:
             self.nothing, self.found = set(), {}
         return result
@@ -193,13 +197,32 @@ def learn_lexicon(sample: DataFrame, model: np.ndarray) -> tuple[dict[str, float
     for i in (i for i, label in enumerate(labels) if not label):
         clean.update(entries_of(rows["words"][i].as_py()) & toxic.keys())
     usual = (len(leaders) + 1) / (len(leaders) + labels.count(False) + 2)
-    lexicon = {}
-    for entry, k in toxic.items():
+
+    def judged(entry: str, k: int) -> tuple[float, float]:
         share = (k + 0.5) / (k + clean[entry] + 1)
-        evidence = k * math.log(share / usual) + clean[entry] * math.log((1 - share) / (1 - usual))
-        if share >= LEAST_SHARE and evidence > math.log(len(groups)) + 3:
+        return share, k * math.log(share / usual) + clean[entry] * math.log((1 - share) / (1 - usual))
+
+    enough, lexicon, known, unsure = math.log(len(groups) + 1) + 3, {}, set(), []
+    for entry in sorted(toxic, key=lambda e: (-len(e.rstrip("~")), e)):  # whole words before their beginnings
+        share, evidence = judged(entry, toxic[entry])
+        if evidence <= enough:
+            continue
+        if share < SURE:
+            unsure.append((-evidence, entry))
+            continue
+        # a beginning is learned if several learned words share it, or if it explains more than they do
+        inside = [e for e in lexicon if e.startswith(entry.rstrip("~"))]
+        more = groups[entry] - set().union(*(groups[e] for e in inside))
+        if not inside or len(inside) >= ENDINGS or len(more) >= LEAST_TOXIC:
+            for e in inside:
+                del lexicon[e]
+            lexicon[entry] = share
+            known |= groups[entry]
+    for _, entry in sorted(unsure):  # these must explain documents that nothing better does
+        share, evidence = judged(entry, len(groups[entry] - known))
+        if share >= LEAST_SHARE and evidence > enough:
             lexicon[entry] = share
-    known = set().union(*(groups[entry] for entry in lexicon))
+            known |= groups[entry]
     left = len(leaders) - len(known)
     return lexicon, min(0.4, (left + 0.5) / (left + labels.count(False) + 50))
 
@@ -207,7 +230,7 @@ def learn_lexicon(sample: DataFrame, model: np.ndarray) -> tuple[dict[str, float
 def with_toxicity(docs: DataFrame, model: np.ndarray, lexicon: dict[str, float], otherwise: float, text: str = "text") -> DataFrame:
     """``docs`` with the probability of being toxic in ``score``, which replaces a column of that name.
 
-    Each entry found makes the text toxic by its own share. Null and empty texts, like all texts without
+    A text is as toxic as the most toxic entry found in it. Null and empty texts, like all texts without
     an entry, have the score ``otherwise``. Repeated rows have equal scores.
     """
 
@@ -216,6 +239,6 @@ def with_toxicity(docs: DataFrame, model: np.ndarray, lexicon: dict[str, float],
         known = PlainWords(model, lexicon)
         for texts in batches:
             found = (entries_of(known.of(value.as_py() or "")) & lexicon.keys() for value in texts)
-            yield pa.array([1 - (1 - otherwise) * math.prod(1 - lexicon[entry] for entry in entries) for entries in found], pa.float64())
+            yield pa.array([max((lexicon[entry] for entry in entries), default=otherwise) for entries in found], pa.float64())
 
     return docs.withColumn("score", scored(text))
