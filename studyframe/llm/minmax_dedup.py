@@ -6,8 +6,7 @@ documents that agree in a band share a bucket.
 
 No bucket is expanded into all its pairs. Documents with equal sets are one node. In each bucket every
 node is first compared with the most central one. What stays apart after that is compared across
-groups, except for nodes that cannot have a partner: a node with more than a fifth of its shingles
-found in no other node of the shared buckets is at most 0.8 similar to anything.
+groups where two nodes share one of their rarest shingles, as any two that are similar enough must.
 """
 
 from __future__ import annotations
@@ -25,6 +24,8 @@ from studyframe.sources.tables import new_output_dir, write_parquet
 
 #: Six values to a band and 32 bands: two documents of similarity 0.8 share none once in 17,000 times.
 ROWS, BANDS = 6, 32
+#: The rarity of shingles is counted in 2**20 slots.
+SLOT_BITS = 20
 _ODD = words.mix(np.arange(1, ROWS * BANDS // 2 + 1, dtype=np.uint64)) | np.uint64(1)
 _SEEDS = words.mix(np.arange(1000, 1000 + BANDS, dtype=np.uint64))
 
@@ -100,6 +101,31 @@ def _sets_of(docs: DataFrame, signed: DataFrame, nodes: DataFrame, n: int) -> Da
     return write_parquet(sets, new_output_dir(docs.sparkSession, "sets"))
 
 
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set (``node``, ``shingle``): one more than a similar set may lack.
+
+    Two sets that are similar enough then share at least one of them. Rarity is counted in a fixed number
+    of slots; sets are ordered alike everywhere, so shingles that share a slot cost time but no link.
+    """
+    slots = (sets.select(F.explode("shingles").alias("shingle")).groupBy(F.shiftrightunsigned("shingle", 64 - SLOT_BITS).alias("slot"))
+             .agg(F.count("*").alias("n")).toArrow())
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
+    counts[slots["slot"].to_numpy()] = slots["n"].to_numpy()
+
+    @F.arrow_udf("array<long>")
+    def rarest(lists: pa.Array) -> pa.Array:
+        chosen = []
+        for own in lists:
+            own = np.asarray(own.values)
+            order = np.lexsort((own, counts[own.view(np.uint64) >> np.uint64(64 - SLOT_BITS)]))
+            chosen.append(own[order[:own.size * (100 - percent) // 100 + 1]])
+        ends = np.cumsum([0, *map(len, chosen)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *chosen])))
+
+    rarest = rarest.asNondeterministic()  # computed once, not again for filters on it
+    return sets.select("node", rarest("shingles").alias("rarest")).select("node", F.explode("rarest").alias("shingle"))
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose full sets are similar enough."""
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
@@ -150,17 +176,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
     rows = rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("size")
     mixed = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     rows = stored(rows.join(mixed.where("low < high").select("bucket"), "bucket"), "mixed")
-    alone = (sets.join(rows.select("node").distinct(), "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
-             .groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
-             .groupBy("node").agg(F.count("*").alias("alone")))
-    rows = stored(rows.join(alone, "node", "left")
-                  .where(f"100 * (n_shingles - coalesce(alone, 0)) >= {percent} * n_shingles").drop("alone"), "open")
-    largest = (rows.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-               .groupBy("bucket").agg(F.max_by("component", "n").alias("largest")))
-    rows = rows.join(largest, "bucket")
+    members = rows.select("node", "n_shingles", "component").distinct()
+    rows = stored(members.join(_rarest(sets.join(members, "node", "left_semi"), percent), "node"), "rarest")
+    mixed = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    rows = rows.join(mixed.where("low < high").select("shingle"), "shingle")
+    largest = (rows.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+               .groupBy("shingle").agg(F.max_by("component", "n").alias("largest")))
+    rows = stored(rows.join(largest, "shingle"), "open")
     others = rows.where("component <> largest").select(
-        "bucket", F.col("node").alias("other"), F.col("component").alias("other_component"), F.col("n_shingles").alias("other_size"))
-    across = (others.join(rows, "bucket").where("component <> other_component and (component = largest or node < other)")
+        "shingle", F.col("node").alias("other"), F.col("component").alias("other_component"), F.col("n_shingles").alias("other_size"))
+    across = (others.join(rows, "shingle").where("component <> other_component and (component = largest or node < other)")
               .where(similar_size.format("n_shingles", "other_size"))
               .select(F.col("node").alias("a"), F.col("other").alias("b"), F.col("component").alias("x"),
                       F.col("other_component").alias("y")).distinct())
