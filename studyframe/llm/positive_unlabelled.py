@@ -57,13 +57,14 @@ def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
     """The share of good documents among the unlabelled ones, from scores that tell the two samples apart.
 
     Whatever region is chosen, the unlabelled share in it is at least the prior times the trusted share.
-    The smallest ratio over regions of low scores taken away, with room for chance, bounds the prior.
+    The smallest ratio over regions of low scores taken away bounds the prior. It errs to the low side: with
+    too high a prior the good ones would explain the whole mixture, and nothing would be learned as bad.
     """
     cuts = np.quantile(trusted, np.linspace(0, 0.5, 26))
     ratios = []
     for cut in cuts:
         good, mixed = (trusted >= cut).mean(), (unlabelled >= cut).mean()
-        ratios.append((mixed + np.sqrt(mixed * (1 - mixed) / unlabelled.size)) / good)
+        ratios.append((mixed - 2 * np.sqrt(mixed * (1 - mixed) / unlabelled.size)) / good)
     return float(np.clip(min(ratios), 0.05, 0.98))
 
 
@@ -78,7 +79,7 @@ def fit(trusted: np.ndarray, unlabelled: np.ndarray, prior: float | None = None,
     centre, spread = both.mean(0), both.std(0) + 1e-3
     good, mixed = (np.clip((s - centre) / spread, -6, 6) for s in (trusted, unlabelled))
 
-    def descend(share: float | None) -> dict:
+    def descend(share: float | None, good: np.ndarray, mixed: np.ndarray) -> dict:
         rng = np.random.default_rng(seed)
         w = {"a": rng.normal(0, 0.3, (good.shape[1], HIDDEN)), "b": np.zeros(HIDDEN), "c": np.zeros(HIDDEN),
              "e": np.zeros(good.shape[1]), "d": np.zeros(1)}
@@ -105,10 +106,10 @@ def fit(trusted: np.ndarray, unlabelled: np.ndarray, prior: float | None = None,
                 w[k] = w[k] - 0.01 * (1 - (step - 1) / STEPS) * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-8)
         return w
 
-    if prior is None:
-        apart = descend(None)
-        prior = estimate_prior(_score(good, apart)[1], _score(mixed, apart)[1])
-    return descend(prior) | {"centre": centre, "spread": spread, "prior": prior}
+    if prior is None:  # scores of documents that the first fit did not see
+        apart = descend(None, good[::2], mixed[::2])
+        prior = estimate_prior(_score(good[1::2], apart)[1], _score(mixed[1::2], apart)[1]) if min(len(good), len(mixed)) > 1 else 0.5
+    return descend(prior, good, mixed) | {"centre": centre, "spread": spread, "prior": prior}
 
 
 def probabilities(features: np.ndarray, model: dict) -> np.ndarray:

@@ -46,15 +46,15 @@ def count_tokens(text: Column, model_file: str) -> Column:
 
     @F.arrow_udf("long")
     def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model, pieces = load_pieces(model_file), {}
+        model, pieces = load_pieces(model_file), {SPACE: 1}  # a last space is a token; nothing else is so short
         for texts in batches:
             totals = []
             for value in texts:
                 frequencies = Counter(pre_tokens(value.as_py() or ""))
                 if new := [p for p in frequencies if p not in pieces]:
                     if len(pieces) > REMEMBERED:
-                        pieces.clear()
-                        new = list(frequencies)
+                        pieces = {SPACE: 1}
+                        new = [p for p in frequencies if p != SPACE]
                     # the tokenizer puts a space before what it is given
                     pieces.update(zip(new, map(len, model.encode([p[1:] for p in new], num_threads=1))))
                 totals.append(sum(pieces[p] * n for p, n in frequencies.items()))
