@@ -105,7 +105,8 @@ def dimension_values(spark: SparkSession, root: str) -> DataFrame:
     values = parts[0]
     for p in parts[1:]:
         values = values.unionByName(p)
-    ranked = ordering.sequence_within(values, ["dimension"], ["__appended", "__k1", "__k2"], name="position")
+    ranked = ordering.sequence_within(values, ["dimension"], ["__appended", "__k1", "__k2"],
+                                      F.struct("__appended", F.substring("__k1", 1, 2)), name="position")
     return ranked.select("dimension", "value", "position")
 
 
@@ -131,7 +132,7 @@ def outcome_counts(spark: SparkSession, root: str) -> DataFrame:
     """Participants per sickness outcome, largest first."""
     df = cohort_responses(spark, root).filter(F.col("outcome").isNotNull())
     counts = df.groupBy("outcome").agg(F.count_distinct("participant_id").cast("bigint").alias("participants"))
-    return ordering.sequence_within(counts, [], [F.col("participants").desc(), F.col("outcome")], name="rank")
+    return ordering.sequence_within(counts, [], [F.col("participants").desc(), F.col("outcome")], F.lit(0), name="rank")
 
 
 def outcome_recruit_crosstab(spark: SparkSession, root: str) -> DataFrame:

@@ -8,36 +8,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
-def sequence_within(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
-                    name: str = "seq", partitions: int | None = None) -> DataFrame:
+def sequence_within(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], block: Column,
+                    name: str = "seq") -> DataFrame:
     """1-based position of each row within its group, by ``order``.
 
-    A plain ``row_number`` window sends a whole group to one task. Here the rows are
-    range-partitioned on (group, order), so a group holding a large share of the data is spread
-    over several tasks; each task numbers its rows locally, and a small per-(group, partition)
-    table of counts supplies the offsets. ``order`` holds column names (ascending, NULLs
-    first) or sort expressions; it should make rows unique, or tied rows interchangeable.
+    A plain ``row_number`` window sends a whole group to one task. Here ``block`` cuts each group into
+    parts that follow one another in ``order``: rows of a smaller block come first, and it is never
+    NULL. Each part is numbered by itself, and a small table of counts says how many rows of the group
+    come before it. Blocks depend on the row alone, so any recomputation cuts alike. ``order`` holds
+    column names (ascending, NULLs first) or sort expressions; it should make rows unique, or tied rows
+    interchangeable.
     """
     group = list(group)
     order_keys = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
-    sort_keys = [F.col(g).asc_nulls_first() for g in group] + order_keys
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (df.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
-              .withColumn("__part", F.spark_partition_id())
-              .withColumn("__pos", F.monotonically_increasing_id()))
-    blocks = tagged.groupBy(*group, "__part").agg(F.min("__pos").alias("__first"), F.count("*").alias("__cnt"))
-    before = Window.partitionBy(*group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("__offset", F.coalesce(F.sum("__cnt").over(before), F.lit(0)))
-    blocks = blocks.select(*[F.col(g).alias(f"__b_{g}") for g in group], F.col("__part").alias("__b_part"),
-                           "__first", "__offset")
-    cond = tagged["__part"] == blocks["__b_part"]
+    tagged = df.withColumn("__block", block)
+    before = Window.partitionBy(*group).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (tagged.groupBy(*group, "__block").agg(F.count("*").alias("__n"))
+               .select(*[F.col(g).alias(f"__b_{g}") for g in group], F.col("__block").alias("__b_block"),
+                       F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset")))
+    cond = F.col("__block") == F.col("__b_block")
     for g in group:
-        cond = cond & tagged[g].eqNullSafe(blocks[f"__b_{g}"])
-    joined = tagged.join(blocks, cond, "inner")
-    seq = (F.col("__pos") - F.col("__first") + 1 + F.col("__offset")).cast("int")
-    drop = ["__part", "__pos", "__first", "__offset", "__b_part", *[f"__b_{g}" for g in group]]
-    return joined.withColumn(name, seq).drop(*drop)
+        cond = cond & F.col(g).eqNullSafe(F.col(f"__b_{g}"))
+    own = F.row_number().over(Window.partitionBy(*group, "__block").orderBy(*order_keys))
+    return (tagged.withColumn("__own", own).join(offsets, cond, "inner")
+            .withColumn(name, (F.col("__own") + F.col("__offset")).cast("int"))
+            .drop("__block", "__own", "__offset", "__b_block", *[f"__b_{g}" for g in group]))
 
 
 def dense_rank_within(df: DataFrame, key: str, value: str, name: str) -> DataFrame:

@@ -33,7 +33,8 @@ def roster(listing: DataFrame) -> DataFrame:
     """All-digit top-level folders holding a listed file, numbered in numeric order."""
     folders = (listing.select(paths.top_folder(F.col("rel_path")).alias("participant_id"))
                .filter(paths.is_digits(F.col("participant_id"))).distinct())
-    return ordering.sequence_within(folders, [], paths.numeric_text_order(F.col("participant_id")),
+    order = paths.numeric_text_order(F.col("participant_id"))
+    return ordering.sequence_within(folders, [], order, F.struct(order[0].alias("length"), F.substring(order[1], 1, 2).alias("start")),
                                     name="roster_order")
 
 

@@ -38,7 +38,10 @@ def ingest_new_files(spark: SparkSession, source_root: str, table: str, checkpoi
                      folder: Callable[[Column], Column], exclusions: DataFrame | None = None,
                      required: Sequence[str] = (), columns: Sequence[str] | None = None,
                      prepare: Callable[[DataFrame], DataFrame] | None = None, width: int = WIDTH) -> None:
-    """Take every file that arrived since the last run and append its rows to ``table``."""
+    """Take every file that arrived since the last run and append its rows to ``table``.
+
+    Files that cannot be bound to their header are listed with the reason in ``<table>_rejected``.
+    """
     stream = (spark.readStream.schema(wide_schema(width)).options(**CSV_OPTIONS)
               .option("maxFileAge", MAX_FILE_AGE).csv(source_root)
               .select("*", F.col("_metadata.file_path").alias("__path"),
@@ -46,7 +49,11 @@ def ingest_new_files(spark: SparkSession, source_root: str, table: str, checkpoi
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         records = select_records(batch, source_root, keep, width, path_col="__path", mtime_col="__mtime")
-        rows = bind_records(records, fields, required, width).rows
+        read = bind_records(records, fields, required, width)
+        # A file is taken once, so what keeps its rows out is written down beside the table.
+        (read.files.filter("rejected").select("source_file", "rows", "reason").write.mode("overwrite")
+         .parquet(f"{table}_rejected/batch_id={batch_id}"))
+        rows = read.rows
         if exclusions is not None:
             rows = without_excluded(rows, folder(F.col("source_file")), exclusions)
         if prepare is not None:

@@ -137,3 +137,16 @@ def test_union_and_ids(spark):
     b = spark.createDataFrame([("Test",)], "id string")
     out = union_by_name([a, b]).select(normalize_id(F.col("id")).alias("id"), "x").collect()
     assert [tuple(r) for r in out] == [("123", 1), ("Test", None)]
+
+
+def test_unnamed_cells_keep_their_place_and_rejects_have_a_reason(spark, scratch):
+    # Invented files: an unnamed column in the middle, and a row longer than its header.
+    root = str(scratch)
+    header = FULL.replace("Device Type,", "Device Type,,")
+    write(root, "101/final/101_D1S2_responses_final_0.csv", header + "\n101,AB,Dev A,x,Seated,1,2,misc,t,61.5,60,1.5,7,f,False\n")
+    write(root, "102/final/102_D1S1_responses_final_0.csv", FULL + "\n102,AB,Dev A,Seated,1,1,misc,t,61.5,60,1.5,7,f,False,more\n")
+    read = responses.read_response_files(spark, root)
+    row = read.rows.first()
+    assert (row["survey_type"], row["daily_session"], row["response_raw"]) == ("misc", 2, "7")
+    rejected = read.files.filter("rejected").collect()
+    assert [(r["source_file"][:3], r["reason"]) for r in rejected] == [("102", "a row is longer than the header")]

@@ -107,7 +107,7 @@ def test_response_file_rule(spark, path, expected):
 
 
 @pytest.mark.parametrize("path,expected", [
-    ("1019/final/1019_D3S2_notes_final_111925_1719_1.csv", True),
+    ("1019/final/1019_D1S2_notes_final_x.csv", True),
     ("1019/final/1019_Notes_final.csv", True),
     ("1019/final/1019_lux_final.csv", False),
     ("1019/notes/1019_D3S2_notes_1.csv", False),
