@@ -84,13 +84,16 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle: int = 5, percent
     """
     spark = docs.sparkSession
 
-    @F.arrow_udf(_KEYED)
+    @F.arrow_udf("struct<keys: array<long>, shingles: array<long>, partition: int>")
     def keyed_items(texts: pa.Array) -> pa.Array:
         rows = [(found[a:b], own) for sets, found, first in shingle_sets(texts, shingle)
                 for a, b, own in zip(first, first[1:], sets)]
         none = np.zeros(0, np.uint64)
         return pa.StructArray.from_arrays([_longs([item_keys(f) if f.size else none for f, _ in rows]),
-                                           _longs([own for _, own in rows])], ["keys", "shingles"])
+                                           _longs([own for _, own in rows]),
+                                           pa.array([partition_of(f.size) for f, _ in rows], pa.int32())],
+                                          ["keys", "shingles", "partition"])
+
     keyed_items = keyed_items.asNondeterministic()  # computed once, not again for filters on it
 
     listed = write_parquet(items.select(F.col(item_id).alias("item_id"), keyed_items(item_text).alias("k")).select("item_id", "k.*")
@@ -100,8 +103,7 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle: int = 5, percent
     known_keys = sieve.build(keys, "key")
     known_shingles = sieve.build(listed.select(F.explode("shingles").alias("shingle")), "shingle")
     # there are at most as many partitions as bits in a size
-    sizes = listed.agg(F.max("n_item").alias("n")).first()["n"] or 0
-    partitions = range(SMALLEST, partition_of(2 * sizes) + 1) if sizes else []
+    partitions = sorted(row.partition for row in listed.select("partition").distinct().collect())
 
     @F.arrow_udf(_KEYED)
     def keyed_documents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -117,6 +119,7 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle: int = 5, percent
                     keys.append(own[sieve.may_contain(known_keys, own)])
                     hits.append(np.unique(found[a:b][shared[a:b]]) if keys[-1].size else found[:0])
             yield pa.StructArray.from_arrays([_longs(keys), _longs(hits)], ["keys", "shingles"])
+
     keyed_documents = keyed_documents.asNondeterministic()  # computed once, not again for filters on it
 
     found = write_parquet(
