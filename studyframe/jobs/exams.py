@@ -13,7 +13,7 @@ from studyframe.plans import exams
 from studyframe.sources.tables import new_output_dir, read_table, write_parquet
 
 # Rank accuracy of approximate quartiles: a rank error of at most n / 10,000.
-APPROX_ACCURACY = 10_000
+APPROX_ACCURACY = 1_000_000
 
 
 def typed_exams(spark: SparkSession, root: str) -> DataFrame:
