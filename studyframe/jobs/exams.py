@@ -12,7 +12,7 @@ from studyframe.functions import labels
 from studyframe.plans import exams
 from studyframe.sources.tables import new_output_dir, read_table, write_parquet
 
-# Rank accuracy of approximate quartiles: a rank error of at most n / 10,000.
+# Approximate quartiles round changes to so many steps between the smallest and the largest.
 APPROX_ACCURACY = 1_000_000
 
 
