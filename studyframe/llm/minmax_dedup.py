@@ -5,9 +5,8 @@ so a signature needs half the hash evaluations. Runs of minima and runs of maxim
 documents that agree in a band share a bucket.
 
 No bucket is expanded into all its pairs. Documents with equal sets are one node. In each bucket every
-node is first compared with the most central one. What stays apart after that is compared across
-groups, except for nodes that cannot have a partner: a node with more than a fifth of its shingles
-found in no other node of the shared buckets is at most 0.8 similar to anything.
+node is first compared with the most central one. Nodes that stay apart after that can be linked only
+if they differ from the centre in the same shingles, so they are joined on those differences.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studyframe.llm import sieve, words
@@ -109,6 +108,53 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(F.lit(100) * F.col("shared") >= F.lit(percent) * (F.col("sum") - F.col("shared"))).select("a", "b")
 
 
+def _differences(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``shingles`` in which each node differs from its ``centre``, where a link may depend on them.
+
+    ``far`` marks nodes that are not linked with the centre. ``shared`` is the least number of these
+    shingles that the node has in common with any far node it is linked with.
+    """
+    both = (rows.join(sets.select("node", F.col("shingles").alias("own")), "node")
+            .join(sets.select(F.col("node").alias("centre"), F.col("shingles").alias("middle")), "centre")
+            .select("node", "component", "centre", F.size("own").alias("size"), F.size("middle").alias("centre_size"),
+                    F.concat(F.array_except("own", "middle"), F.array_except("middle", "own")).alias("shingles")))
+    plus, minus = 100 + percent, 100 - percent
+    return (both.withColumn("n", F.size("shingles"))
+            .withColumn("far", F.expr(f"{plus}L * n > {minus}L * (size + centre_size)"))
+            .withColumn("shared", F.expr(f"""if(far, greatest(1, ceil(n - {minus} * size / {percent})),
+                1 + floor(({plus}L * n + {minus}L * (centre_size - size)) / {2 * plus}))""").cast("int"))
+            .where("n >= shared").drop("centre_size"))
+
+
+def _rarest_differences(differences: DataFrame) -> DataFrame:
+    """One row per node, centre and difference, with its ``rank`` from 0, the rarest of the centre's first.
+
+    Of two nodes that share ``shared`` differences, the first common one cannot be among the last
+    ``shared - 1`` of either; those are left out, and with them nearly all that many nodes have.
+    """
+    each = differences.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    counts = each.groupBy("centre", "shingle").agg(F.count("*").alias("holders"))
+    rank = F.row_number().over(Window.partitionBy("centre", "node").orderBy("holders", "shingle")) - 1
+    return each.join(counts, ["centre", "shingle"]).withColumn("rank", rank).where("rank <= n - shared").drop("holders", "shared")
+
+
+def _sharing_differences(differences: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes of different groups (``a`` in ``x``, ``b`` in ``y``) with enough differences in common to be linked.
+
+    Sets that differ from a centre in ``m`` and ``n`` shingles, ``k`` of them the same, differ from each
+    other in ``m + n - 2 k``. A common difference counts only if enough others can follow it.
+    """
+    one = differences.select("centre", "shingle", *[F.col(c).alias(f"{c}_a") for c in ("node", "component", "size", "n", "far", "rank")])
+    two = differences.where("far").select("centre", "shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "component", "size", "n", "rank")])
+    enough = F.expr(f"""{2 * (100 + percent)}L * least(n_a - rank_a, n_b - rank_b)
+                        >= {100 + percent}L * (n_a + n_b) - {100 - percent}L * (size_a + size_b)""")
+    same = (one["centre"] == two["centre"]) & (one["shingle"] == two["shingle"])
+    return (one.join(two, same & (F.col("component_a") != F.col("component_b"))
+                     & (~F.col("far_a") | (F.col("node_a") < F.col("node_b"))) & enough)
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"),
+                    F.col("component_a").alias("x"), F.col("component_b").alias("y")).distinct())
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``text_key``, ``n_shingles``, ``component_id``, ``kept``.
@@ -139,32 +185,21 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
     # every node with the most central node of each of its buckets
     central = rows.groupBy("node").agg(F.sum("size").alias("weight"))
     centres = (rows.join(central, "node").groupBy("bucket")
-               .agg(F.max_by("node", "weight").alias("centre"), F.max_by("n_shingles", "weight").alias("centre_size")))
-    similar_size = "100 * least({0}, {1}) >= " + str(percent) + " * greatest({0}, {1})"
-    pairs = (rows.join(centres, "bucket").where("node <> centre").where(similar_size.format("n_shingles", "centre_size"))
+               .agg(F.max_by(F.struct(F.col("node").alias("centre"), F.col("n_shingles").alias("centre_size")),
+                             F.struct("weight", "node")).alias("c")).select("bucket", "c.*"))
+    rows = stored(rows.join(centres, "bucket").drop("size"), "centred")
+    pairs = (rows.where("node <> centre")
+             .where(f"100 * least(n_shingles, centre_size) >= {percent} * greatest(n_shingles, centre_size)")
              .select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct())
     sets = _sets_of(docs, signed, rows.select("node").distinct(), shingle)
     groups = connected_components(_links(pairs, sets, percent))
 
     # buckets that still hold several groups
-    rows = rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("size")
+    rows = rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    rows = stored(rows.join(mixed.where("low < high").select("bucket"), "bucket"), "mixed")
-    alone = (sets.join(rows.select("node").distinct(), "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
-             .groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
-             .groupBy("node").agg(F.count("*").alias("alone")))
-    rows = stored(rows.join(alone, "node", "left")
-                  .where(f"100 * (n_shingles - coalesce(alone, 0)) >= {percent} * n_shingles").drop("alone"), "open")
-    largest = (rows.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-               .groupBy("bucket").agg(F.max_by("component", "n").alias("largest")))
-    rows = rows.join(largest, "bucket")
-    others = rows.where("component <> largest").select(
-        "bucket", F.col("node").alias("other"), F.col("component").alias("other_component"), F.col("n_shingles").alias("other_size"))
-    across = (others.join(rows, "bucket").where("component <> other_component and (component = largest or node < other)")
-              .where(similar_size.format("n_shingles", "other_size"))
-              .select(F.col("node").alias("a"), F.col("other").alias("b"), F.col("component").alias("x"),
-                      F.col("other_component").alias("y")).distinct())
-    across = stored(across, "across")
+    rows = rows.join(mixed.where("low < high").select("bucket"), "bucket").where("node <> centre")
+    differences = stored(_differences(rows.select("node", "component", "centre").distinct(), sets, percent), "differences")
+    across = stored(_sharing_differences(stored(_rarest_differences(differences), "rarest"), percent), "across")
     joined = (_links(across, sets, percent).join(across, ["a", "b"])
               .select(F.col("x").alias("a"), F.col("y").alias("b")).distinct())
     merged = connected_components(joined).select(F.col("node").alias("component"), F.col("component").alias("into"))
