@@ -114,6 +114,29 @@ METRICS = (
     Metric("npa_od", "list", True),
     Metric("npa_os", "list", True),
 )
+# Display labels of the exam metrics, in display order; a metric's ending adds the eye.
+METRIC_LABELS = {
+    "aca": "AC/A Ratio",
+    "cac": "CA/C Ratio",
+    "verg_fac_ou": "Vergence Facility",
+    "npc_blur": "Near Point of Convergence \u2014 Blur",
+    "npc_recovery": "Near Point of Convergence \u2014 Recovery",
+    "npc_break": "Near Point of Convergence \u2014 Break",
+    "acc_facility_ou": "Accommodative Facility",
+    "acc_facility_od": "Accommodative Facility",
+    "acc_facility_os": "Accommodative Facility",
+    "mem_od": "MEM Retinoscopy",
+    "mem_os": "MEM Retinoscopy",
+    "va_ou": "Visual Acuity (Distance)",
+    "va_od": "Visual Acuity (Distance)",
+    "va_os": "Visual Acuity (Distance)",
+    "npa_target_od": "NPA Target Size",
+    "npa_target_os": "NPA Target Size",
+    "npa_od": "Near Point of Accommodation",
+    "npa_os": "Near Point of Accommodation",
+    "stereo_40cm": "Stereo Acuity (40 cm)",
+}
+EYE_LABELS = {"ou": "Both Eyes", "od": "Right Eye", "os": "Left Eye"}
 METRIC_NAMES = tuple(m.name for m in METRICS)
 FAILURE_TRACKING = tuple(m.name for m in METRICS if m.tracks_failures)
 

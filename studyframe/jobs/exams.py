@@ -12,6 +12,8 @@ from studyframe.functions import labels
 from studyframe.plans import exams
 from studyframe.sources.tables import new_output_dir, read_table, write_parquet
 
+# Participants picked for the selection views.
+SELECTED_PARTICIPANTS = ("1000", "900", "0")
 # Approximate quartiles round changes to so many steps between the smallest and the largest.
 APPROX_ACCURACY = 1_000_000
 
@@ -110,3 +112,18 @@ def exam_study_days(spark: SparkSession, root: str) -> DataFrame:
 def exam_dates_parsed(spark: SparkSession, root: str) -> DataFrame:
     """Parsed date of each distinct hand-typed date text."""
     return exams.dates_parsed(read_table(spark, root, "exam_records"))
+
+
+def exam_metric_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Display label and number of filled cells of every exam metric."""
+    return exams.metric_labels(read_table(spark, root, "exam_records"))
+
+
+def exam_typed_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Every exam cell typed as a failed test, also where parsing hides it."""
+    return exams.typed_failures(read_table(spark, root, "exam_records"))
+
+
+def exam_views_for_selection(spark: SparkSession, root: str) -> DataFrame:
+    """Both exam views for a fixed selection of participants, with readable metric names."""
+    return exams.selection_views(read_table(spark, root, "exam_records"), read_table(spark, root, "session_lookup"), SELECTED_PARTICIPANTS)

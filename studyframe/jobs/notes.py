@@ -31,3 +31,8 @@ def notes_drilldown_options(spark: SparkSession, root: str) -> DataFrame:
 def notes_session_view(spark: SparkSession, root: str) -> DataFrame:
     """The default session's notes in time order, with count and minute range."""
     return notes.session_view(final_notes(spark, root))
+
+
+def notes_for_chosen_session(spark: SparkSession, root: str) -> DataFrame:
+    """The notes of participant 1000's second session on day 4, in time order."""
+    return notes.chosen_session(final_notes(spark, root), participant=1000, study_day=4, daily_session=2)

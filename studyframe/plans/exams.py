@@ -29,9 +29,15 @@ def dated(raw: DataFrame) -> DataFrame:
     return ordering.dense_rank_within(with_date, "participant_id", "exam_date", "study_day")
 
 
-def with_session_meta(raw: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Exam rows with date, study day, session metadata and age bin; several lookup matches give several rows."""
+def with_session_meta(raw: DataFrame, lookup: DataFrame | None) -> DataFrame:
+    """Exam rows with date, study day, session metadata and age bin; several lookup matches give several rows.
+
+    Without a lookup the metadata is NULL and every exam row stays one row.
+    """
     rows = dated(raw)
+    if lookup is None:
+        kinds = dict.fromkeys(META, "string") | {"intake_score": "double", "age": "double"}
+        return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in kinds.items()})
     meta = lookup.select(*PAIR_KEY, "device_type", "session_type", "moderator", "intake_score", "age")
     return rows.join(meta, list(PAIR_KEY), "left").withColumn("age_bin", labels.age_bin(F.col("age")))
 
@@ -62,7 +68,7 @@ def prepare_exams(raw: DataFrame, lookup: DataFrame, metrics: Sequence[Metric] =
         "device_type", "session_type", "moderator", "intake_score", "age", "age_bin", *metric_cols)
 
 
-def observations(raw: DataFrame, lookup: DataFrame, metrics: Sequence[Metric] = config.METRICS) -> DataFrame:
+def observations(raw: DataFrame, lookup: DataFrame | None, metrics: Sequence[Metric] = config.METRICS) -> DataFrame:
     """One row per exam row and metric, labelled ``failed``, ``valid`` or ``missing``.
 
     The sheet is unpivoted to (metric, text) first and each text parsed by one expression that
@@ -184,3 +190,43 @@ def dates_parsed(raw: DataFrame) -> DataFrame:
     d = raw.filter(F.col("date_raw").isNotNull())
     return d.groupBy("date_raw").agg(F.count("*").cast("bigint").alias("rows")).withColumn(
         "exam_date", exam_text.parse_date(F.col("date_raw"))).select("date_raw", "exam_date", "rows")
+
+
+def metric_label(metric: str) -> str:
+    """The display label of an exam metric, with the eye it was measured on."""
+    eye = config.EYE_LABELS.get(metric.rsplit("_", 1)[-1])
+    return config.METRIC_LABELS[metric] + (f" \u2014 {eye}" if eye else "")
+
+
+def metric_labels(raw: DataFrame) -> DataFrame:
+    """Every metric with its label, its place in display order and the number of filled cells."""
+    names = list(config.METRIC_LABELS)
+    counts = raw.agg(*[F.count_if(F.col(m) != "").alias(m) for m in names])
+    rows = [F.struct(F.lit(m).alias("metric"), F.lit(metric_label(m)).alias("label"), F.lit(i).alias("position"),
+                     F.col(m).alias("recorded")) for i, m in enumerate(names, 1)]
+    return counts.select(F.inline(F.array(*rows)))
+
+
+def typed_failures(raw: DataFrame) -> DataFrame:
+    """Cells typed as a failed test, judged before parsing; ``shown`` tells whether the parsed value still says so."""
+    cells = F.array(*[F.struct(F.lit(m.name).alias("metric"), F.lit(m.parser).alias("parser"), F.col(m.name).alias("typed"))
+                      for m in config.METRICS if m.tracks_failures])
+    long = dated(raw).select("row_no", "participant_id", "exam_date", "study_day", "daily_session", "phase", "examiner", F.inline(cells))
+    failed = long.where(exam_text.is_failure(F.col("typed")))
+    return failed.select("metric", "row_no", "participant_id", "exam_date", "study_day", "daily_session", "phase", "examiner",
+                         "typed", parsed_metric(F.col("typed"), F.col("parser"))[1].alias("shown"))
+
+
+def selection_views(raw: DataFrame, lookup: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """Change and pre/post means of every metric for chosen participants; ``participants`` is the selection's size."""
+    chosen = raw.where(F.col("participant_id").isin(*ids))
+    obs = observations(chosen, lookup)
+    changes = deltas(obs).groupBy("metric").agg(F.count("delta").alias("n_pairs"), F.avg("delta").alias("mean_delta"),
+                                                F.count_if("delta_failed").alias("n_failed"))
+    valid = [F.when((F.col("status") == "valid") & (F.col("phase") == phase), F.col("value")) for phase in config.PHASE_ORDER]
+    points = obs.groupBy("metric").agg(F.count(valid[0]).alias("n_pre"), F.avg(valid[0]).alias("pre_mean"),
+                                       F.count(valid[1]).alias("n_post"), F.avg(valid[1]).alias("post_mean"))
+    return (metric_labels(chosen).select("metric", "label").join(changes, "metric", "left").join(points, "metric", "left")
+            .na.fill(0, ["n_pairs", "n_failed", "n_pre", "n_post"])
+            .select("metric", "label", "n_pairs", "mean_delta", "n_failed", "n_pre", "pre_mean", "n_post", "post_mean",
+                    F.lit(len(ids)).cast("bigint").alias("participants")))

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import pytest
 
-from studyframe.jobs import exams, files, notes, questionnaire, sql_statements, reports, survey
+from studyframe.jobs import exams, files, notes, questionnaire, sql_statements, reports, sessions, survey
 from tests.compare import assert_same
 
-MODULES = (survey, questionnaire, files, exams, notes, reports)
+MODULES = (survey, questionnaire, files, exams, notes, reports, sessions)
 
 
 def job(name):
