@@ -27,6 +27,8 @@ def sync_listing(spark: SparkSession, source: DataFrame, exclusions: DataFrame,
     """Apply the sync plan to the target listing table; returns the plan that was applied."""
     target = upsert.read(spark, target_table)
     plan = files.sync_plan(source, target, exclusions)
+    if plan.filter(F.col("action").isin(*CHANGED)).isEmpty():
+        return plan
     # The plan is written before the target changes, so it still describes this run afterwards.
     plan_path = f"{staging_root}/plan"
     plan.write.mode("overwrite").parquet(plan_path)
@@ -34,12 +36,11 @@ def sync_listing(spark: SparkSession, source: DataFrame, exclusions: DataFrame,
     changed = plan.filter(F.col("action").isin(*CHANGED))
     new_rows = changed.select("rel_path", F.col("source_size").alias("size_bytes"),
                               F.col("source_modified").alias("modified_at"))
-    upsert.upsert(spark, target_table, changed.select("rel_path"), new_rows, "rel_path", staging_root)
+    upsert.upsert(spark, target_table, changed.select("rel_path"), new_rows, "rel_path")
     return plan
 
 
-def refresh_responses(spark: SparkSession, files_root: str, plan: DataFrame, master: DataFrame, table: str,
-                      staging_root: str) -> bool:
+def refresh_responses(spark: SparkSession, files_root: str, plan: DataFrame, master: DataFrame, table: str) -> bool:
     """Re-read only the NEW and UPDATED response files of a sync plan and upsert their clean rows.
 
     A changed file's rows replace all of its earlier rows; other files keep theirs. Returns
@@ -58,4 +59,4 @@ def refresh_responses(spark: SparkSession, files_root: str, plan: DataFrame, mas
         current = upsert.read(spark, table)
         rows = responses.prepare_responses(read.rows, master).select(*current.columns)
         keys = changed.select(F.col("rel_path").alias("source_file"))
-        return upsert.upsert(spark, table, keys, rows, "source_file", staging_root)
+        return upsert.upsert(spark, table, keys, rows, "source_file")

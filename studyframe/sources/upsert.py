@@ -1,67 +1,59 @@
 """A Parquet table upserted by file: the rows of each changed file replace that file's rows.
 
-The table is partitioned by a hash bucket of the file key, so an upsert rewrites only the
-buckets that hold changed files: their kept rows plus the new rows are staged in a fresh
-folder first, then written over those buckets with dynamic partition overwrite, and only then
-is the list of applied files appended to the table's manifest. A failed run leaves the
-manifest without that run, and running again recomputes the same change. Nothing outside the
-changed files' keys is ever removed. Every rewritten bucket also gets one marker row, so a
-bucket whose rows all belonged to replaced files is still overwritten; :func:`read` drops the
-markers. Replacing is not atomic across buckets.
+Nothing written is ever changed. An upsert appends the new rows as a run of their own, lists the
+files they replace in the table's manifest, and last adds the run to the list of commits, in one
+small file. Readers take each file's rows from its latest committed run, so a run that fails at any
+step leaves the table as it was, and running again gives the right table. An upsert writes only the
+changed files' rows, whatever the table's size. One writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Buckets of a file-keyed table; each upsert rewrites at most the buckets its files fall in.
-DEFAULT_BUCKETS = 64
+RUN = "upsert_run"
+FIRST_RUN = "run-first"
 
 
-def bucket_of(key: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-MARKER = "__marker"
-
-
-def create(df: DataFrame, table: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def create(df: DataFrame, table: str, key: str) -> None:
     """Write a new file-keyed table."""
-    (df.withColumn(MARKER, F.lit(False)).withColumn("bucket", bucket_of(F.col(key), buckets))
-     .write.mode("errorifexists").partitionBy("bucket").parquet(table))
+    spark = df.sparkSession
+    df.withColumn(RUN, F.lit(FIRST_RUN)).write.mode("errorifexists").partitionBy(RUN).parquet(table)
+    keys = df.select(key).schema.simpleString()[len("struct<"):-1]
+    spark.createDataFrame([], f"{keys}, run string").write.parquet(f"{table}_manifest")
+    spark.createDataFrame([], "run string, version long").write.parquet(f"{table}_commits")
 
 
 def read(spark: SparkSession, table: str) -> DataFrame:
-    """The table's rows, without markers and the bucket column."""
-    return spark.read.parquet(table).filter(~F.col(MARKER)).drop("bucket", MARKER)
+    """The table's current rows."""
+    manifest = spark.read.parquet(f"{table}_manifest")
+    key = manifest.columns[0]
+    latest = (manifest.join(spark.read.parquet(f"{table}_commits"), "run").groupBy(F.col(key).alias("__key"))
+              .agg(F.max_by("run", "version").alias("__latest")))
+    rows = spark.read.parquet(table)
+    return (rows.join(latest, F.col(key) == F.col("__key"), "left")
+            .where(F.col(RUN) == F.coalesce("__latest", F.lit(FIRST_RUN))).drop(RUN, "__key", "__latest"))
+
+
+def commit(spark: SparkSession, table: str, run: str) -> None:
+    """Make a run's rows and manifest entries count, as the latest."""
+    latest = spark.read.parquet(f"{table}_commits").agg(F.coalesce(F.max("version"), F.lit(0)).alias("version"))
+    latest.select(F.lit(run).alias("run"), (F.col("version") + 1).alias("version")).write.mode("append").parquet(f"{table}_commits")
 
 
-def upsert(spark: SparkSession, table: str, changed_keys: DataFrame, rows: DataFrame, key: str,
-           staging_root: str, buckets: int = DEFAULT_BUCKETS) -> bool:
+def upsert(spark: SparkSession, table: str, changed_keys: DataFrame, rows: DataFrame, key: str) -> bool:
     """Replace the rows of the files in ``changed_keys`` (one ``key`` column) with ``rows``.
 
-    Returns False, writing nothing, when no file changed.
+    ``rows`` holds rows of changed files only. Returns False, writing nothing, when no file changed.
     """
-    changed = changed_keys.select(key).distinct().withColumn("bucket", bucket_of(F.col(key), buckets))
+    changed = changed_keys.select(key).distinct()
     if changed.isEmpty():
         return False
-    run = uuid.uuid4().hex[:12]
-    staging = f"{staging_root}/upsert-{run}"
-    affected = changed.select("bucket").distinct()
-    current = spark.read.parquet(table)
-    kept = (current.filter(~F.col(MARKER)).join(affected, "bucket", "left_semi")
-            .join(changed.select(key), key, "left_anti"))
-    fresh = (rows.withColumn(MARKER, F.lit(False)).withColumn("bucket", bucket_of(F.col(key), buckets))
-             .select(*current.columns))
-    markers = affected.select(*[F.lit(None).cast(f.dataType).alias(f.name) if f.name not in (MARKER, "bucket")
-                                else (F.lit(True).alias(MARKER) if f.name == MARKER else F.col("bucket"))
-                                for f in current.schema.fields])
-    kept.unionByName(fresh).unionByName(markers).write.partitionBy("bucket").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table))
-    changed.select(key, F.lit(run).alias("run"), F.current_timestamp().alias("applied_at")).write.mode(
-        "append").parquet(f"{table}_manifest")
+    run = f"run-{uuid.uuid4().hex}"
+    rows.withColumn(RUN, F.lit(run)).write.mode("append").partitionBy(RUN).parquet(table)
+    changed.withColumn("run", F.lit(run)).write.mode("append").parquet(f"{table}_manifest")
+    commit(spark, table, run)
     return True

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from studyframe.plans import files, sync
@@ -18,24 +19,49 @@ def listing(spark, rows):
 def test_upsert_replaces_whole_files_and_keeps_others(spark, scratch):
     table = str(scratch / "t")
     base = spark.createDataFrame([("a", 1, 1.0), ("a", 2, 2.0), ("b", 1, 3.0)], "source_file string, line_no int, v double")
-    upsert.create(base, table, "source_file", buckets=4)
+    upsert.create(base, table, "source_file")
     new_rows = spark.createDataFrame([("a", 1, 10.0), ("c", 1, 30.0)], "source_file string, line_no int, v double")
     keys = spark.createDataFrame([("a",), ("c",)], "source_file string")
-    assert upsert.upsert(spark, table, keys, new_rows, "source_file", str(scratch / "stage"), buckets=4)
+    assert upsert.upsert(spark, table, keys, new_rows, "source_file")
     got = sorted(tuple(r) for r in upsert.read(spark, table).select("source_file", "line_no", "v").collect())
     assert got == [("a", 1, 10.0), ("b", 1, 3.0), ("c", 1, 30.0)]
     assert spark.read.parquet(table + "_manifest").count() == 2
     nothing = spark.createDataFrame([], "source_file string")
-    assert not upsert.upsert(spark, table, nothing, new_rows, "source_file", str(scratch / "stage"), buckets=4)
-    # A replaced file with no rows left empties its bucket when it was the bucket's only file.
+    assert not upsert.upsert(spark, table, nothing, new_rows, "source_file")
+    # A file replaced by no rows is gone, also when it was the table's only one.
     one = str(scratch / "one")
-    upsert.create(base.filter("source_file = 'b'"), one, "source_file", buckets=1)
+    upsert.create(base.filter("source_file = 'b'"), one, "source_file")
     empty = spark.createDataFrame([], "source_file string, line_no int, v double")
     assert upsert.upsert(spark, one, keys.union(spark.createDataFrame([("b",)], "source_file string")), empty,
-                         "source_file", str(scratch / "stage1"), buckets=1)
+                         "source_file")
     assert upsert.read(spark, one).count() == 0
 
 
+@pytest.mark.parametrize("step", ["manifest", "commit"])
+def test_failed_upsert_changes_nothing_and_can_be_repeated(spark, scratch, monkeypatch, step):
+    table, schema = str(scratch / "t"), "source_file string, v double"
+    upsert.create(spark.createDataFrame([("a", 1.0), ("b", 3.0)], schema), table, "source_file")
+    new_rows, keys = spark.createDataFrame([("a", 10.0)], schema), spark.createDataFrame([("a",)], "source_file string")
+
+    def values():
+        return sorted(tuple(r) for r in upsert.read(spark, table).select("source_file", "v").collect())
+
+    def fail(*_):
+        raise OSError("lost")
+
+    with monkeypatch.context() as broken:
+        if step == "commit":
+            broken.setattr(upsert, "commit", fail)
+        else:
+            broken.setattr(type(keys), "withColumn", lambda df, name, col, f=type(keys).withColumn: fail() if name == "run" else f(df, name, col))
+        with pytest.raises(OSError):
+            upsert.upsert(spark, table, keys, new_rows, "source_file")
+    assert values() == [("a", 1.0), ("b", 3.0)]
+    for value in (10.0, 20.0):
+        assert upsert.upsert(spark, table, keys, new_rows.withColumn("v", F.lit(value)), "source_file")
+        assert values() == [("a", value), ("b", 3.0)]
+
+
 def test_sync_is_idempotent(spark, scratch):
     source = listing(spark, [("1/final/a.csv", 5, 20), ("1/final/b.csv", 6, 10), ("1/final/c.csv", 7, 10),
                              ("2/final/d.csv", 1, 1), ("1/lux/e.csv", 1, 1)])
