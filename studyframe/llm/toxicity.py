@@ -2,7 +2,9 @@
 
 A disguised word is read as a lattice: each character may stand for itself or for the letters it
 imitates, separators may be dropped, and a run of one letter may be one or two of them. The Viterbi
-path under a character language model, counted over the whole corpus, restores the word.
+path under a character language model, counted over the whole corpus, restores the word. Signs at a
+word's end may be letters or punctuation, so it is read both ways; and a word with letters doubled is
+also read as the lexicon's word with fewer of them, unless it is an ordinary word itself.
 
 Restored words are scored with a lexicon of words and word beginnings that is learned from labelled
 documents. A toxic document needs only one insult, and everything else in it is ordinary, so a text is
@@ -46,9 +48,13 @@ _FOLDED = np.zeros(256, np.int64)
 _FOLDED[65:91] = _FOLDED[97:123] = np.arange(1, 27)
 _FOLDED[128:] = 27
 
-_SPACED = re.compile(r"(?<!\S)[^\s.,;:](?:[ ._*-][^\s.,;:]){3,}(?!\S)")
+_SPACED = re.compile(r"(?<![^\s\"'(\[{<«¿¡])[^\s.,;:](?:[ ._*-][^\s.,;:]){3,}(?=[.,;:!?\"')\]}>»]*(?:\s|\Z))")
+#: So many one-letter words may stand before a spaced word, as in "u r a".
+_ONE_LETTER_WORDS = 3
 _BEFORE, _BEHIND = ".,;:?\"'([{<«¿¡#%&-_", ".,;:!?\"')]}>»#%&|*$+-_"
-_DRAWN = re.compile(r"(.)\1\1")
+_PUNCTUATION = "".join(sign for sign in _BEHIND if sign not in IMITATES)
+_DRAWN, _DOUBLED = re.compile(r"(.)\1\1"), re.compile(r"(.)\1")
+_RUN, _LAST_RUN = re.compile(r"(.)\1*", re.S), re.compile(r"(.)\1*\Z", re.S)
 
 
 def count_trigrams(docs: DataFrame, text: str = "text") -> np.ndarray:
@@ -122,6 +128,30 @@ def plain_word(word: str, model: np.ndarray) -> str:
     return restore(core, model)
 
 
+def readings(word: str, model: np.ndarray) -> set[str]:
+    """The plain words that a word may be: without the signs around it, and with those that imitate letters."""
+    found = {plain_word(word, model)}
+    core = word.lstrip(_BEFORE).rstrip(_BEHIND)
+    if not core:
+        return found
+    begin = len(word) - len(word.lstrip(_BEFORE))
+    whole = word[begin:].rstrip(_PUNCTUATION)
+    ends = {core, whole}
+    if len(whole) > len(core):  # the last sign may be punctuation behind others that are letters
+        ends.add(whole[:max(len(core), _LAST_RUN.search(whole, len(core)).start())].rstrip(_PUNCTUATION))
+    if begin and word[begin - 1] in IMITATES:
+        ends |= {word[begin - 1] + end for end in ends}
+    return found | {restore(end, model) for end in ends - {core}}
+
+
+def spaced_words(text: str) -> set[str]:
+    """Words written with a sign or space between their letters, with and without one-letter words before them."""
+    found = set()
+    for run in _SPACED.findall(text):
+        found.update(run[2 * k:] for k in range(_ONE_LETTER_WORDS + 1) if len(run) - 2 * k >= 5)
+    return found
+
+
 def entries_of(plain: Iterable[str]) -> set[str]:
     """The lexicon entries that a text's plain words match.
 
@@ -146,22 +176,40 @@ class PlainWords:
 
     def __init__(self, model: np.ndarray, lexicon: Iterable[str] | None = None):
         self.model, self.lexicon = model, None if lexicon is None else {entry.rstrip("~") for entry in lexicon}
+        self.single: dict[str, list[str]] = {}  # the lexicon's entries by their letters without repetition
+        for entry in sorted(self.lexicon or ()):
+            self.single.setdefault(_RUN.sub(r"\1", entry), []).append(entry)
+        self.lengths = sorted({len(letters) for letters in self.single})
         self.nothing: set[str] = set()
-        self.found: dict[str, str] = {}
+        self.found: dict[str, set[str]] = {}
 
     def _known(self, word: str) -> bool:
         return word in self.lexicon or any(word[:n] in self.lexicon for n in BEGINNINGS)
 
+    def with_fewer_letters(self, word: str) -> set[str]:
+        """The words that begin with a lexicon entry once some of the word's repeated letters are single."""
+        if not _DOUBLED.search(word) or word in self.lexicon:
+            return set()
+        runs, letters, found = [run[0] for run in _RUN.finditer(word)], _RUN.sub(r"\1", word), set()
+        for n in self.lengths:
+            if n > len(letters):
+                break
+            for entry in self.single.get(letters[:n], ()):
+                if all(len(own[0]) <= len(run) for own, run in zip(_RUN.finditer(entry), runs)):
+                    found.add(entry + "".join(runs[n:]))
+        return found
+
     def of(self, text: str) -> set[str]:
-        seen = set(text.split())
-        seen.update(_SPACED.findall(text))
+        seen = set(text.split()) | spaced_words(text)
         for word in [w for w in seen if w not in self.nothing and w not in self.found]:
-            plain = plain_word(word, self.model)
-            if self.lexicon is None or self._known(plain):
+            plain = readings(word, self.model)
+            if self.lexicon is not None:
+                plain = {p for p in plain if self._known(p)}.union(*map(self.with_fewer_letters, plain))
+            if plain:
                 self.found[word] = plain
             else:
                 self.nothing.add(word)
-        result = {self.found[word] for word in seen if word in self.found}
+        result = set().union(*(self.found[word] for word in seen if word in self.found))
         if len(self.nothing) + len(self.found) > REMEMBERED:
             self.nothing, self.found = set(), {}
         return result
@@ -173,6 +221,7 @@ def learn_lexicon(sample: DataFrame, model: np.ndarray) -> tuple[dict[str, float
     ``sample`` has ``text`` and ``label`` (1: toxic) of a bounded number of documents. Toxic documents that
     share half of their words count once, so the innocent words of a text that was copied often are not
     learned. An entry must be found in toxic documents more often than chance allows among so many entries.
+    Ordinary words that are an insult with letters doubled are entries too, as toxic as documents without any.
     """
 
     @F.arrow_udf("array<string>")
@@ -224,7 +273,12 @@ def learn_lexicon(sample: DataFrame, model: np.ndarray) -> tuple[dict[str, float
             lexicon[entry] = share
             known |= groups[entry]
     left = len(leaders) - len(known)
-    return lexicon, min(0.4, (left + 0.5) / (left + labels.count(False) + 50))
+    otherwise = min(0.4, (left + 0.5) / (left + labels.count(False) + 50))
+    insults, ordinary = PlainWords(model, lexicon), set()
+    for word in set().union(*(rows["words"][i].as_py() for i, label in enumerate(labels) if not label)):
+        if entries_of(insults.with_fewer_letters(word)) & lexicon.keys() and not entries_of([word]) & lexicon.keys():
+            ordinary.add(word)
+    return lexicon | dict.fromkeys(ordinary, otherwise), otherwise
 
 
 def with_toxicity(docs: DataFrame, model: np.ndarray, lexicon: dict[str, float], otherwise: float, text: str = "text") -> DataFrame:

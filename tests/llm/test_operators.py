@@ -106,6 +106,22 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert scores[3] > 0.9 and max(scores[1], scores[2], scores[4]) < 0.1
 
 
+def test_disguises_reach_the_score(spark):
+    # Made-up texts with mild insults, plain and disguised; "boot" is a word of its own.
+    rng = random.Random(3)
+    insults = ("moron", "worthless", "idiot", "bot")
+    docs = [(i, made_up_text(rng, 40) + (f" you {insults[i // 4 % 4]} there" if i % 4 == 0 else " a boot there"), "", "") for i in range(400)]
+    table = spark.createDataFrame(docs, DOCS)
+    model = toxicity.count_trigrams(table)
+    sample = table.select(F.col("doc_id").alias("id"), "text", (F.col("doc_id") % 4 == 0).cast("int").alias("label"))
+    lexicon, rest = toxicity.learn_lexicon(sample, model)
+    toxic = ["a moroon", "a mmoronn", "worthle$$", "so worthle$$!", "a m o r o n", "u r a m o r o n", "i d i o t.", "an 'i d i o t', he", "a bot"]
+    clean = ["a boot", "fine!", "a b c d e", "so $$ (fine)", "!!"]
+    odd = spark.createDataFrame([(i, t, "", "") for i, t in enumerate(toxic + clean)], DOCS)
+    scores = {r.text: r.score for r in toxicity.with_toxicity(odd, model, lexicon, rest).collect()}
+    assert [t for t in toxic if scores[t] < 0.8] == [] and [t for t in clean if scores[t] > 0.2] == []
+
+
 def test_language_gradients_and_prediction(spark):
     rng = np.random.default_rng(0)
     weights = {k: v.astype(np.float64) for k, v in byte_language.start(2).items()}
