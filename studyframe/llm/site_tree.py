@@ -4,7 +4,8 @@ The element trees of all pages of a host are merged: containers at the same plac
 tags and classes) are one node of the host's tree. Over the pages that have a node, the entropy of its
 layouts (the tags inside it) and of its contents (the text inside it) says how much it carries: a
 branch that looks and reads the same on page after page is furniture. Branches of low importance are
-removed from each page, with those whose tag or class names a menu, advert, form and the like.
+removed from each page, with those whose tag or class names a menu, advert, form and the like. A class
+name never removes an article or main element, nor what is around one.
 
 Entropies come from counts per host, node and value, so a host with a third of all pages is counted in
 many tasks.
@@ -32,6 +33,7 @@ _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
                   r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)"
                   r"|<(?P<end2>/?)(?P<tag2>[a-zA-Z][^\s/>]*)(?P<rest2>[^>]*)(?:>|\Z)", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_IS_MAIN = re.compile(r"\b(?:id|role)\s*=\s*[\"']?main(?![\w-])", re.I)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 _VOID = set("area base col embed hr img input link meta param source track wbr".split())
@@ -51,12 +53,16 @@ _FURNITURE = set("ad ads advert advertisement banner promo sponsor sponsored coo
 
 
 class _Open:
-    """An element that is still open: its tag, its node in the host's tree, and what was found inside."""
+    """An element that is still open: its tag, its node in the host's tree, and what was found inside.
 
-    __slots__ = ("tag", "node", "hidden", "landmark", "layout", "content")
+    ``named`` has the numbers of nodes and blocks before an element that is named like furniture: what
+    follows them goes when it closes, unless it ``holds`` an article or main element.
+    """
+
+    __slots__ = ("tag", "node", "hidden", "landmark", "named", "holds", "layout", "content")
 
-    def __init__(self, tag: str, node: int, hidden: bool, landmark: bool):
-        self.tag, self.node, self.hidden, self.landmark = tag, node, hidden, landmark
+    def __init__(self, tag: str, node: int, hidden: bool, landmark: bool, named: tuple[int, int] | None = None, holds: bool = False):
+        self.tag, self.node, self.hidden, self.landmark, self.named, self.holds = tag, node, hidden, landmark, named, holds
         self.layout = self.content = 0
 
 
@@ -83,6 +89,10 @@ def parse(page: str) -> tuple[list[tuple[int, int, int]], list[tuple[str, tuple[
         flush()
         gone = stack.pop()
         around = stack[-1]
+        around.holds |= gone.holds
+        if gone.named and not gone.holds:
+            del nodes[gone.named[0]:], blocks[gone.named[1]:]
+            gone.content = 0
         around.content = zlib.crc32(gone.content.to_bytes(4, "little"), around.content)
         if gone.node != around.node:
             nodes.append((gone.node, gone.layout, gone.content))
@@ -126,13 +136,14 @@ def parse(page: str) -> tuple[list[tuple[int, int, int]], list[tuple[str, tuple[
         around = stack[-1]
         around.layout = zlib.crc32(tag.encode("utf-8", "replace"), around.layout)
         landmark = tag in _LANDMARKS or "main" in names.split()
-        furniture = tag in _NEVER or tag == "header" and not around.landmark or any(
-            part.lower() in _FURNITURE for part in _NAME_PARTS.findall(names))
+        hidden = around.hidden or tag in _NEVER or tag == "header" and not around.landmark
+        named = tag not in ("body", "html") and any(part.lower() in _FURNITURE for part in _NAME_PARTS.findall(names))
+        holds = not hidden and (tag in _LANDMARKS or named and bool(_IS_MAIN.search(rest)))
         plain = tag in _TEXT or tag in _INLINE
         node = around.node if plain else zlib.crc32(f"{tag} {names}".encode("utf-8", "replace"), around.node)
-        if furniture and tag in _INLINE:
+        if named and tag in _INLINE:
             flush()
-        stack.append(_Open(tag, node, around.hidden or furniture and tag not in ("body", "html"), around.landmark or landmark))
+        stack.append(_Open(tag, node, hidden, around.landmark or landmark, (len(nodes), len(blocks)) if named else None, holds))
     if at < len(page):
         text.append(page[at:])
     while len(stack) > 1:

@@ -160,6 +160,14 @@ def test_main_text_leaves_furniture_out(spark):
     assert got[90] == got[91] == "" and got[92] == "a"
 
 
+@pytest.mark.parametrize("page", [
+    "<main class='has-sidebar'><p>Text</main>", "<div id=page class='no-comments'><p>Open<article><p>Text</article></div>",
+    "<article class='post category-social'><p>Text</article>", "<div id=main class=with-sidebar><p>Text</div>",
+    "<div class=sidebar><p>More<aside><article>Other</article></aside></div><article><div class=share>Send</div><p>Text</article>"])
+def test_names_never_hide_an_article(page):
+    assert site_tree.main_text(f"<body>{page}</body>", set()) == "Text"
+
+
 def test_archives_round_trip(spark):
     html = [(1, "u", "<p>a</p>"), (2, "v", "<p>a</p>"), (3, None, None), (4, "w", ""), (5, "x\r\ny", "é\r\n\r\nWARC/1.1\r\n\r\n" * 500)]
     whole, split = new_output_dir(spark, "whole"), new_output_dir(spark, "split")
