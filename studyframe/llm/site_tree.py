@@ -1,7 +1,8 @@
 """Main text of web pages by a site style tree.
 
 The element trees of all pages of a host are merged: containers at the same place (the same chain of
-tags and classes) are one node of the host's tree. Over the pages that have a node, the entropy of its
+tags and classes) are one node of the host's tree. Names with digits often number the page, so an
+element that has some is also a node without them, and what is inside it belongs to that one. Over the pages that have a node, the entropy of its
 layouts (the tags inside it) and of its contents (the text inside it) says how much it carries: a
 branch that looks and reads the same on page after page is furniture. Branches of low importance are
 removed from each page, with those whose tag or class names a menu, advert, form and the like. A class
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 
 from studyframe.sources.tables import new_output_dir, write_parquet
 
-#: A node must occur on so many pages, and on this share of the host's pages, before it can be removed.
-LEAST_PAGES, LEAST_SHARE = 8, 0.1
+#: A node must occur on so many pages before it can be removed.
+LEAST_PAGES = 8
 #: Nodes with less than this part of the greatest possible entropy, in layout and in content, are removed.
 LEAST_IMPORTANCE = 0.2
 
@@ -34,6 +35,7 @@ _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
                   r"|<(?P<end2>/?)(?P<tag2>[a-zA-Z][^\s/>]*)(?P<rest2>[^>]*)(?:>|\Z)", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _IS_MAIN = re.compile(r"\b(?:id|role)\s*=\s*[\"']?main(?![\w-])", re.I)
+_NUMBERED = re.compile(r"\S*\d\S*")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 _VOID = set("area base col embed hr img input link meta param source track wbr".split())
@@ -59,11 +61,11 @@ class _Open:
     follows them goes when it closes, unless it ``holds`` an article or main element.
     """
 
-    __slots__ = ("tag", "node", "hidden", "landmark", "named", "holds", "layout", "content")
+    __slots__ = ("tag", "node", "numbered", "hidden", "landmark", "named", "holds", "layout", "content")
 
     def __init__(self, tag: str, node: int, hidden: bool, landmark: bool, named: tuple[int, int] | None = None, holds: bool = False):
         self.tag, self.node, self.hidden, self.landmark, self.named, self.holds = tag, node, hidden, landmark, named, holds
-        self.layout = self.content = 0
+        self.numbered = self.layout = self.content = 0
 
 
 def _names(rest: str) -> str:
@@ -83,7 +85,8 @@ def parse(page: str) -> tuple[list[tuple[int, int, int]], list[tuple[str, tuple[
         text.clear()
         if (value := " ".join((html.unescape(joined) if "&" in joined else joined).split())) and not stack[-1].hidden:
             stack[-1].content = zlib.crc32(value.encode("utf-8", "replace"), stack[-1].content)
-            blocks.append((value, tuple(dict.fromkeys(e.node for e in stack)), stack[-1].landmark))
+            around = dict.fromkeys(e.node for e in stack) | dict.fromkeys(e.numbered for e in stack if e.numbered)
+            blocks.append((value, tuple(around), stack[-1].landmark))
 
     def close() -> None:
         flush()
@@ -96,6 +99,8 @@ def parse(page: str) -> tuple[list[tuple[int, int, int]], list[tuple[str, tuple[
         around.content = zlib.crc32(gone.content.to_bytes(4, "little"), around.content)
         if gone.node != around.node:
             nodes.append((gone.node, gone.layout, gone.content))
+            if gone.numbered:
+                nodes.append((gone.numbered, gone.layout, gone.content))
 
     while found := _TAG.search(page, at):
         if found.start() > at:
@@ -140,10 +145,13 @@ def parse(page: str) -> tuple[list[tuple[int, int, int]], list[tuple[str, tuple[
         named = tag not in ("body", "html") and any(part.lower() in _FURNITURE for part in _NAME_PARTS.findall(names))
         holds = not hidden and (tag in _LANDMARKS or named and bool(_IS_MAIN.search(rest)))
         plain = tag in _TEXT or tag in _INLINE
-        node = around.node if plain else zlib.crc32(f"{tag} {names}".encode("utf-8", "replace"), around.node)
+        steady = " ".join(_NUMBERED.sub("", names).split())
+        node = around.node if plain else zlib.crc32(f"{tag} {steady}".encode("utf-8", "replace"), around.node)
         if named and tag in _INLINE:
             flush()
         stack.append(_Open(tag, node, hidden, around.landmark or landmark, (len(nodes), len(blocks)) if named else None, holds))
+        if not plain and _NUMBERED.search(names):
+            stack[-1].numbered = zlib.crc32(f"{tag} {names}".encode("utf-8", "replace"), around.node)
     if at < len(page):
         text.append(page[at:])
     while len(stack) > 1:
@@ -160,30 +168,31 @@ def main_text(page: str, removed: set[int]) -> str:
     return "\n\n".join(value for value, nodes, _ in blocks if removed.isdisjoint(nodes))
 
 
-def low_importance(pages: DataFrame) -> DataFrame:
-    """The nodes to remove from each host's pages (``host``, ``html``): ``host`` and the list ``removed``.
+def page_nodes(pages: DataFrame) -> DataFrame:
+    """The nodes of each of ``pages`` (``host``, ``page``, ``html``) as ``host``, ``page`` and the list ``nodes``."""
 
-    The importance of a node is the greater of its layouts' and its contents' entropy, as a part of the
-    entropy of the whole pages it occurs on; copies of one page therefore don't make its text furniture.
-    Each removed node occurs on a tenth of the host's pages, which bounds the list.
-    """
-
-    @F.arrow_udf("array<struct<node: long, layout: long, content: long, page: long>>")
+    @F.arrow_udf("array<struct<node: long, layout: long, content: long>>")
     def tree(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             rows = []
             for text in texts:
-                page = text.as_py() or ""
                 merged: dict[int, tuple[int, int]] = {}
-                for node, layout, content in parse(page)[0]:
+                for node, layout, content in parse(text.as_py() or "")[0]:
                     before = merged.get(node, (0, 0))
                     merged[node] = (before[0] * 31 + layout) % 2**61, (before[1] * 31 + content) % 2**61
-                whole = zlib.crc32(page.encode("utf-8", "replace"))
-                rows.append([{"node": n, "layout": a, "content": b, "page": whole} for n, (a, b) in merged.items()])
-            yield pa.array(rows, pa.list_(pa.struct([(k, pa.int64()) for k in ("node", "layout", "content", "page")])))
-    tree = tree.asNondeterministic()  # computed once, not again for filters on it
+                rows.append([{"node": n, "layout": a, "content": b} for n, (a, b) in merged.items()])
+            yield pa.array(rows, pa.list_(pa.struct([(k, pa.int64()) for k in ("node", "layout", "content")])))
+
+    return pages.select("host", "page", tree("html").alias("nodes"))
 
-    seen = pages.select("host", F.explode(tree("html")).alias("n")).select("host", "n.*")
+
+def low_importance(trees: DataFrame) -> DataFrame:
+    """The nodes to remove from each host's pages, as ``host`` and ``node``, from the pages' nodes.
+
+    The importance of a node is the greater of its layouts' and its contents' entropy, as a part of the
+    entropy of the whole pages it occurs on; copies of one page therefore don't make its text furniture.
+    """
+    seen = trees.select("host", "page", F.explode("nodes").alias("n")).select("host", "page", "n.*")
     kinds = ("layout", "content", "page")
     values = seen.select("host", "node", F.explode(F.array(*(
         F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("value")) for kind in kinds))).alias("v")).select("host", "node", "v.*")
@@ -195,9 +204,7 @@ def low_importance(pages: DataFrame) -> DataFrame:
     # n log n minus its sum over the values is n times the entropy
     most = F.col("pages") * F.log("pages") - F.col("page")
     own = F.col("pages") * F.log("pages") - F.least("layout", "content")
-    size = pages.groupBy("host").agg(F.count("*").alias("size"))
-    return (nodes.where((F.col("pages") >= LEAST_PAGES) & (most > 0) & (own < LEAST_IMPORTANCE * most)).join(size, "host")
-            .where(F.col("pages") >= LEAST_SHARE * F.col("size")).groupBy("host").agg(F.collect_list("node").alias("removed")))
+    return nodes.where((F.col("pages") >= LEAST_PAGES) & (most > 0) & (own < LEAST_IMPORTANCE * most)).select("host", "node")
 
 
 def extract_text(pages: DataFrame, url: str = "url", page: str = "html", text: str = "text") -> DataFrame:
@@ -207,13 +214,17 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html", text: s
     an empty text. Pages without a host in their address are one site. Repeated rows have equal results.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#:]*)", 1)), F.lit(""))
-    hosted = pages.withColumn("__host", host)
-    removed = write_parquet(low_importance(hosted.select(F.col("__host").alias("host"), F.col(page).alias("html"))),
+    hosted = pages.withColumns({"__host": host, "__page": F.xxhash64(page)})
+    trees = write_parquet(page_nodes(hosted.select(F.col("__host").alias("host"), F.col("__page").alias("page"), F.col(page).alias("html"))),
+                          new_output_dir(pages.sparkSession, "trees"))
+    removed = write_parquet(trees.select("host", "page", F.explode("nodes.node").alias("node")).join(low_importance(trees), ["host", "node"])
+                            .groupBy("host", "page").agg(F.collect_set("node").alias("removed")),
                             new_output_dir(pages.sparkSession, "furniture"))
 
     @F.arrow_udf("string")
     def extracted(texts: pa.Array, removed: pa.Array) -> pa.Array:
         return pa.array([main_text(t.as_py() or "", set(r.as_py() or ())) for t, r in zip(texts, removed)], pa.string())
 
-    return (hosted.join(removed.withColumnsRenamed({"host": "__site", "removed": "__removed"}), F.col("__host") == F.col("__site"), "left")
-            .withColumn(text, extracted(F.col(page), F.col("__removed"))).drop("__host", "__site", "__removed"))
+    removed = removed.withColumnsRenamed({"host": "__site", "page": "__copy", "removed": "__removed"})
+    return (hosted.join(removed, (F.col("__host") == F.col("__site")) & (F.col("__page") == F.col("__copy")), "left")
+            .withColumn(text, extracted(F.col(page), F.col("__removed"))).drop("__host", "__page", "__site", "__copy", "__removed"))
