@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from studyframe.sources.tables import new_output_dir, write_parquet
 
 SLOTS = 1 << 15
-#: Trusted documents used, chosen by the hash of their id: a bounded sample, small enough for every task.
-TRUSTED = 10_000
 #: Least mean log-likelihood ratio of a kept document.
 THRESHOLD = -0.1
 _WHITE = "[\\x20\\x09-\\x0D]+"
@@ -70,11 +68,10 @@ def slot_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", tex
 
     ``trusted`` has the ids of trusted documents. Counts start at one, so a slot seen in neither is neutral.
     """
-    sample = (trusted.select(F.col(doc_id).alias("__id")).distinct().orderBy(F.xxhash64("__id"), "__id").limit(TRUSTED)
-              .withColumn("trusted", F.lit(1)))
+    ids = trusted.select(F.col(doc_id).alias("__id")).distinct()
     slots = _bind(word_codes(F.col(text)), _slots)
     everything = docs.select(F.explode(slots).alias("slot")).groupBy("slot").agg(F.count("*").alias("all"))
-    chosen = (docs.join(F.broadcast(sample), F.col(doc_id) == F.col("__id"), "left_semi").select(F.explode(slots).alias("slot"))
+    chosen = (docs.join(ids, F.col(doc_id) == F.col("__id"), "left_semi").select(F.explode(slots).alias("slot"))
               .groupBy("slot").agg(F.count("*").alias("target")))
     counts = (docs.sparkSession.range(SLOTS).select(F.col("id").cast("int").alias("slot"))
               .join(everything, "slot", "left").join(chosen, "slot", "left").fillna(0, ["all", "target"]))
