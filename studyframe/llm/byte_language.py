@@ -2,7 +2,8 @@
 
 The network reads a text's UTF-8 bytes in both directions and labels every position with a language;
 a document's probabilities are the mean over its positions. It is written and trained in numpy, by
-backpropagation through time, on windows from a bounded sample of labelled documents.
+backpropagation through time, on windows from a bounded sample of labelled documents, in which every
+language has an equal part or all its documents.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyframe.llm import words
-from studyframe.llm.samples import some_rows
 
 UNKNOWN = "und"
 #: The sample: so many documents, and from each so many pieces of so many characters, spread over its whole text.
@@ -149,10 +149,15 @@ def fit(docs: DataFrame, lang: str = "lang", doc_id: str = "doc_id", text: str =
     spread = F.greatest(F.length(text) - PIECE, F.lit(0)) + 1
     pieces = F.transform(F.sequence(F.lit(0), F.lit(PIECES - 1)), lambda i: F.substring(
         F.col(text), (F.pmod(F.xxhash64(F.col("id"), i), spread) + 1).cast("int"), F.lit(PIECE)))
-    sample = some_rows(known.select("id", "lang", pieces.alias("pieces")), "id", DOCUMENTS).collect()
-    languages = sorted({row.lang for row in sample})
+    sizes = known.groupBy("lang").agg(F.count("*").alias("size")).collect()
+    languages = sorted(row.lang for row in sizes)
     if not languages:
         return [UNKNOWN], start(1)
+    # a document's place within its language, as its hash has it: the first places of all languages are taken
+    place = (F.xxhash64(F.lit(7), "id") / F.lit(2.0 ** 64) + 0.5) * F.col("size")
+    sizes = F.broadcast(docs.sparkSession.createDataFrame(sizes, "lang string, size long"))
+    sample = (known.join(sizes, "lang").select("id", "lang", pieces.alias("pieces"), place.alias("place"))
+              .orderBy("place", "id").limit(DOCUMENTS).collect())
     found = [(piece.encode(), languages.index(row.lang)) for row in sample for piece in set(row.pieces)]
     return languages, train([piece for piece, _ in found], np.array([label for _, label in found]), len(languages))
 
