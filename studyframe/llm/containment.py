@@ -4,7 +4,8 @@ A short item and a long document have almost no similarity as sets, however full
 the item. So items are partitioned by size, and for each partition every document is seen as a row of
 overlapping windows a little larger than the partition's items. An item that lies in a document then
 makes up a quarter or more of one window, and shares a minimum with it under one of many permutations.
-Pairs found so are kept if the document holds enough of the item's shingles.
+Pairs found so are kept if the document holds enough of the item's shingles. Items of one or two
+shingles are found by the shingles themselves, without permutations.
 
 The items' shingles and minima also pass through a filter of fixed size, so documents that share
 nothing with any item leave their task as nothing, and only matching minima are shuffled.
@@ -25,14 +26,14 @@ from studyframe.sources.tables import new_output_dir, write_parquet
 
 #: One value in 40 is shared by all but 1 in 100,000 windows that hold four fifths of an item.
 PERMUTATIONS = 40
-#: Items of up to 2**3 shingles are one partition; each further one holds items up to twice as large.
-SMALLEST = 3
+#: Items of up to 2 shingles are partition 0, those of up to 2**3 the next; each further one holds items up to twice as large.
+TINY, SMALLEST = 2, 3
 _ODD = words.mix(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def partition_of(n_shingles: int) -> int:
     """The size partition of an item: it holds items of up to ``2 ** partition`` shingles."""
-    return max(SMALLEST, int(n_shingles - 1).bit_length())
+    return 0 if n_shingles <= TINY else max(SMALLEST, int(n_shingles - 1).bit_length())
 
 
 def _key(minima: np.ndarray, partition: int, permutation: int) -> np.ndarray:
@@ -40,13 +41,17 @@ def _key(minima: np.ndarray, partition: int, permutation: int) -> np.ndarray:
 
 
 def item_keys(found: np.ndarray) -> np.ndarray:
-    """The search keys of an item: its minimum under each permutation, marked with its partition."""
-    partition = partition_of(found.size)
+    """The search keys of an item: its minimum under each permutation, or all its shingles if few, marked with its partition."""
+    partition = partition_of(np.unique(found).size)
+    if partition == 0:
+        return np.unique(_key(found, 0, 0))
     return np.concatenate([_key((found * odd).min()[None], partition, k) for k, odd in enumerate(_ODD)])
 
 
 def window_keys(found: np.ndarray, partition: int) -> np.ndarray:
     """The search keys of all windows of a document for one partition."""
+    if partition == 0:
+        return np.unique(_key(found, 0, 0))
     half = 1 << (partition - 1)
     steps = np.arange(0, found.size, half)
     keys = []
@@ -91,7 +96,7 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle: int = 5, percent
         none = np.zeros(0, np.uint64)
         return pa.StructArray.from_arrays([_longs([item_keys(f) if f.size else none for f, _ in rows]),
                                            _longs([own for _, own in rows]),
-                                           pa.array([partition_of(f.size) for f, _ in rows], pa.int32())],
+                                           pa.array([partition_of(np.unique(f).size) for f, _ in rows], pa.int32())],
                                           ["keys", "shingles", "partition"])
 
     keyed_items = keyed_items.asNondeterministic()  # computed once, not again for filters on it
