@@ -135,13 +135,13 @@ def feature_column(text: str) -> Column:
     return features(text)
 
 
-def learn(trusted: DataFrame, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> dict:
+def learn(trusted: DataFrame, docs: DataFrame, text: str = "text") -> dict:
     """A model from ``trusted`` (``id``, ``text``: good documents) and the unlabelled ``docs``.
 
     Without trusted documents it finds every document good.
     """
     good = trusted.select(feature_column("text").alias("f")).limit(TRUSTED).toArrow()["f"].to_pylist()
-    mixed = some_rows(docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("key")), "key", UNLABELLED).select("key").distinct()
+    mixed = some_rows(docs.select(F.xxhash64(text).alias("key")).distinct(), "key", UNLABELLED)
     mixed = (docs.withColumn("__key", F.xxhash64(text)).join(F.broadcast(mixed), F.col("__key") == F.col("key"), "left_semi")
              .dropDuplicates(["__key"]).select(feature_column(text).alias("f")).toArrow()["f"].to_pylist())
     if not good or not mixed:
