@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from studyframe.llm import byte_language
 
 
-def test_rare_languages_are_learned(spark):
+def test_rare_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(byte_language, "DOCUMENTS", 400)
     # Made-up texts; 30 of 100,000 documents are in the third language.
     docs = spark.range(100_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3333 == 5, "fi").when(
         F.col("id") % 2 == 0, "de").otherwise("en").alias("lang"))
