@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studyframe.llm import (bpe_tree, byte_language, containment, importance, minmax_dedup, positive_unlabelled, site_tree, token_counts,
-                            toxicity, warc)
+from studyframe.llm import (bpe_tree, byte_language, collocations, containment, importance, merkle, minmax_dedup, mixture, positive_unlabelled,
+                            site_tree, token_counts, toxicity, warc)
 from studyframe.llm.samples import held_out, labelled
 from studyframe.sources.tables import new_output_dir, read_table
 
@@ -102,3 +102,30 @@ def encoded_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encode and decode every document, as digests to compare with other tools."""
     return encoded_documents(spark, read_table(spark, root, "documents"))
+
+
+def record_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """A Merkle tree over all documents by language, and whether each one's proof holds for the record at hand.
+
+    To show that proofs find changes, a seventh of the records, by the checksum of their id, claim one character too many.
+    """
+    docs = read_table(spark, root, "documents")
+    changed = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 0
+    leaf = merkle.record_digest("doc_id", "source", "lang", "n_chars", "text")
+    claimed = F.when(changed, merkle.record_digest("doc_id", "source", "lang", F.col("n_chars") + 1, "text"))
+    proofs = merkle.with_proofs(docs.select("doc_id", "lang", leaf.alias("leaf"), claimed.alias("claimed")))
+    return proofs.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest("proof").alias("proof_sha256"),
+                         merkle.folded(F.coalesce("claimed", "leaf"), "proof").alias("folded_root")
+                         ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words occur together most above chance."""
+    return collocations.collocations(read_table(spark, root, "documents"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes, by the sources' weights."""
+    taken = F.col("words") * F.size("places")
+    return mixture.mix(read_table(spark, root, "documents")).select(
+        "doc_id", F.col("words").alias("size"), F.col("source_words").alias("source_size"), "target", taken.alias("taken"))

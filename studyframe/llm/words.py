@@ -68,6 +68,14 @@ def runs(at: np.ndarray, size: int = RUN_BYTES) -> Iterator[tuple[int, int]]:
         first = last
 
 
+def span_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, lower: bool = True) -> np.ndarray:
+    """The hash of the bytes between each begin and end."""
+    up, down = _Powers.get(data.size + 1)
+    sums = np.zeros(data.size + 1, np.uint64)
+    np.cumsum((_LOWER_CODES if lower else _CODES)[data] * up[:-1], out=sums[1:])
+    return mix((sums[ends] - sums[begins]) * down[begins])
+
+
 def word_hashes(data: np.ndarray, at: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, and the index of each text's first word (one more than texts)."""
     word = ~_SPACE[data]
@@ -78,10 +86,7 @@ def word_hashes(data: np.ndarray, at: np.ndarray, lower: bool = True) -> tuple[n
     begins[inner] = word[inner]
     ends[inner - 1] = word[inner - 1]
     begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    up, down = _Powers.get(data.size + 1)
-    sums = np.zeros(data.size + 1, np.uint64)
-    np.cumsum((_LOWER_CODES if lower else _CODES)[data] * up[:-1], out=sums[1:])
-    return mix((sums[ends] - sums[begins]) * down[begins]), np.searchsorted(begins, at)
+    return span_hashes(data, begins, ends, lower), np.searchsorted(begins, at)
 
 
 def shingles(words: np.ndarray, at: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
