@@ -2,9 +2,9 @@
 
 A phrase can be frequent only if all phrases within it are. So a sample of the documents first proposes the
 phrases that are likely to be frequent. One pass over all documents then counts these exactly, and with
-them their negative border: the phrases that are not proposed although all phrases within them are. If one of
-the border is frequent after all, longer phrases may have been missed; it is then added to the proposal, and
-a further pass counts what the border has gained, until no frequent phrase lies outside the proposal.
+them their negative border: the phrases that are not proposed although all phrases within them are. If some of
+the border are frequent after all, longer phrases may have been missed, but only such as hold one of them. A
+further pass counts these, of any length at once, which closes the search.
 
 Phrases are counted by 64-bit hashes. The proposal goes to the tasks as a filter of fixed size. What the
 filter lets through by mistake is counted too, so mistakes cost time and change no result.
@@ -30,7 +30,9 @@ SAMPLED, PROPOSED = 8, 4
 #: The proposal's filter has 2**26 bits.
 BITS = 26
 #: Phrases that a task counts together before it hands the counts on, and phrases that it remembers having named.
-TOGETHER = 4_000_000
+TOGETHER = 1_500_000
+#: Phrases are named by the documents of a small sample, those not found there by a larger one, and the rest by all.
+NAMED_BY = (64, 8, 1)
 
 _PIECE_ENDS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 _BETWEEN = _PIECE_ENDS | np.isin(np.arange(256), np.frombuffer(b" \t", np.uint8))
@@ -52,7 +54,7 @@ class Phrases:
         inner = at[1:-1][(at[1:-1] > 0) & (at[1:-1] < data.size)]
         first[inner], last[inner - 1] = word[inner], word[inner - 1]
         self.data, self.begins, self.ends = data, np.flatnonzero(first), np.flatnonzero(last) + 1
-        self.texts = at.size - 1
+        self.langs = langs
         self.text = np.searchsorted(at, self.begins, side="right") - 1
         ends = _PIECE_ENDS[data].astype(np.int64)
         piece = np.cumsum(ends)[self.begins] + self.text  # grows from piece to piece and from text to text
@@ -69,19 +71,24 @@ class Phrases:
             self.places.append(here)
             self.hashes.append(words.mix(words.mix(self.hashes[m - 1][longer]) + self.word[here + m - 1]))
 
-    def within(self, proposal: np.ndarray | None, lengths: int) -> list[np.ndarray]:
+    def within(self, proposal: np.ndarray | None, lengths: int, added: np.ndarray | None = None) -> list[np.ndarray]:
         """For each length and place, whether all shorter phrases in the phrase are proposed.
 
         The proposal knows phrases of up to ``lengths`` words; longer ones count as proposed if all within them are.
+        Phrases that hold one of ``added`` count as proposed too.
         """
-        allowed = [np.zeros(0, bool), np.ones(self.word.size, bool)]
+        allowed, holds = [np.zeros(0, bool), np.ones(self.word.size, bool)], np.zeros(self.word.size, bool)
         for m in range(1, LONGEST):
             known = allowed[m]
+            if added is not None:
+                holds = holds | sieve.may_contain(added, self.hashes[m])
             if m <= lengths:
                 known = known.copy()
                 known[known] = sieve.may_contain(proposal, self.hashes[m][known])
+                known |= allowed[m] & holds
             first = np.flatnonzero(self.longer[m + 1])
-            allowed.append(known[first] & known[np.minimum(first + 1, known.size - 1)] if first.size else np.zeros(0, bool))
+            allowed.append(known[first] & known[first + 1])
+            holds = holds[first] | holds[first + 1]
         return allowed
 
     def written(self, m: int, i: int) -> str:
@@ -104,10 +111,11 @@ def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
 
 
 def _counted(texts: DataFrame, lengths: range, proposal: np.ndarray | None = None, known: int = 0,
-             before: np.ndarray | None = None) -> DataFrame:
+             added: np.ndarray | None = None) -> DataFrame:
     """How often each phrase occurs (``phrase``, ``f``), of those whose inner phrases are all in ``proposal``.
 
-    With ``before``, an earlier proposal, the phrases that it led to are left out.
+    With ``added``, only the phrases that these add to the ones counted without them. Else the key of each
+    language counts its words.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,9 +123,9 @@ def _counted(texts: DataFrame, lengths: range, proposal: np.ndarray | None = Non
         for batch in batches:
             for found in _of_batch(batch):
                 chosen = found.within(proposal, known)
-                if before is not None:
-                    chosen = [now & ~then for now, then in zip(chosen, found.within(before, known))]
-                new = np.concatenate([found.hashes[m][chosen[m]] for m in lengths])
+                if added is not None:
+                    chosen = [now & ~then for now, then in zip(found.within(proposal, known, added), chosen)]
+                new = np.concatenate([found.hashes[m][chosen[m]] for m in lengths] + [found.langs[found.text]] * (added is None))
                 parts.append(np.unique(new, return_counts=True))
                 size += parts[-1][0].size
             if size > TOGETHER:
@@ -146,7 +154,7 @@ def _outside(phrases: DataFrame, proposal: np.ndarray) -> DataFrame:
 def frequent_phrases(texts: DataFrame, least: int = LEAST) -> DataFrame:
     """Every phrase of up to five words that occurs ``least`` times or more (``phrase``: its hash, ``f``), with exact counts.
 
-    ``texts`` has ``id``, ``text`` and ``lang_key``, a hash of the language.
+    The number of a language's words stands under its key. ``texts`` has ``id``, ``text`` and ``lang_key``, a hash of the language.
     """
 
     def stored(df: DataFrame) -> DataFrame:
@@ -160,50 +168,49 @@ def frequent_phrases(texts: DataFrame, least: int = LEAST) -> DataFrame:
 
     proposal = sieve.build(proposed, "phrase", BITS)
     frequent = stored(_counted(texts, range(1, LONGEST + 1), proposal, LONGEST).where(f"f >= {least}"))
-    new = frequent
-    while not (new := stored(_outside(new, proposal))).isEmpty():
-        wider = proposal | sieve.build(new, "phrase", BITS)
-        new = stored(_counted(texts, range(2, LONGEST + 1), wider, LONGEST, proposal).where(f"f >= {least}"))
-        frequent, proposal = frequent.unionByName(new), wider
-    return frequent
+    missed = stored(_outside(frequent.join(texts.select(F.col("lang_key").alias("phrase")).distinct(), "phrase", "left_anti"), proposal))
+    if missed.isEmpty():
+        return frequent
+    added = _counted(texts, range(2, LONGEST + 1), proposal, LONGEST, sieve.build(missed, "phrase", BITS))
+    return frequent.unionByName(stored(added.where(f"f >= {least}")))
 
 
-def _named(texts: DataFrame, phrases: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``phrases`` with ``lang`` and their words as ``text``, and how many words each language has (``lang``, ``n``)."""
+def _written(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The language and words (``phrase``, ``lang``, ``text``) of those ``phrases`` that occur in ``texts``."""
     members = sieve.build(phrases, "phrase", BITS)
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done, totals = np.zeros(0, np.uint64), {}
+        done = np.zeros(0, np.uint64)
         for batch in batches:
-            langs, first = batch.column("lang").to_pylist(), 0
+            langs, first = batch.column("lang"), 0
             for found in _of_batch(batch):
-                own = langs[first:]
-                first += found.texts
-                size = np.bincount(found.text, minlength=found.texts)
-                for lang, n in zip(own, size.tolist()):
-                    totals[lang] = totals.get(lang, 0) + n
-                rows, chosen = [], found.within(members, LONGEST)
+                rows = []
                 for m in range(1, LONGEST + 1):
-                    hashes, at = np.unique(found.hashes[m][chosen[m]], return_index=True)
-                    at = np.flatnonzero(chosen[m])[at]
+                    hashes, at = np.unique(found.hashes[m], return_index=True)
                     new = sieve.may_contain(members, hashes) & ~np.isin(hashes, done, assume_unique=True)
                     done = np.concatenate([done, hashes[new]])
-                    rows += [(h, own[found.text[found.places[m][i]]], found.written(m, i))
+                    rows += [(h, langs[first + int(found.text[found.places[m][i]])].as_py(), found.written(m, i))
                              for h, i in zip(hashes[new].view(np.int64).tolist(), at[new].tolist())]
+                first += found.langs.size
                 if rows:
-                    phrase, lang, text = zip(*rows)
-                    yield pa.RecordBatch.from_pydict({"phrase": pa.array(phrase, pa.int64()), "lang": pa.array(lang, pa.string()),
-                                                      "text": pa.array(text, pa.string()), "n": pa.nulls(len(rows), pa.int64())})
-                if done.size > TOGETHER:
-                    done = done[:0]
-        yield pa.RecordBatch.from_pydict({
-            "phrase": pa.nulls(len(totals), pa.int64()), "lang": pa.array(totals.keys(), pa.string()),
-            "text": pa.nulls(len(totals), pa.string()), "n": pa.array(totals.values(), pa.int64())})
+                    yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], ["phrase", "lang", "text"])
+            if done.size > TOGETHER:
+                done = done[:0]
 
-    found = texts.select("text", "lang_key", "lang").mapInArrow(named, "phrase long, lang string, text string, n long")
-    found = write_parquet(found.groupBy("phrase", "lang").agg(F.min("text").alias("text"), F.sum("n").alias("n")),
-                          new_output_dir(texts.sparkSession, "named"))
-    return found.where("n is null").drop("n").join(phrases, "phrase"), found.where("n > 0").select("lang", "n")
+    found = texts.select("text", "lang_key", "lang").mapInArrow(named, "phrase long, lang string, text string")
+    return write_parquet(found.dropDuplicates(["phrase"]).join(phrases, "phrase"), new_output_dir(texts.sparkSession, "named"))
+
+
+def _named(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """``phrases`` with their language (``lang``) and words (``text``)."""
+    named = None
+    for share in NAMED_BY:
+        some = _written(texts.where(F.pmod(F.xxhash64(F.lit(5), "id"), F.lit(share)) == 0), phrases)
+        named = some if named is None else named.unionByName(some)
+        phrases = write_parquet(phrases.join(some.select("phrase"), "phrase", "left_anti"), new_output_dir(texts.sparkSession, "unnamed"))
+        if phrases.isEmpty():
+            break
+    return named
 
 
 def collocations(docs: DataFrame, least: int = LEAST, most: int = 2000, doc_id: str = "doc_id", lang: str = "lang", text: str = "text") -> DataFrame:
@@ -219,9 +226,12 @@ def collocations(docs: DataFrame, least: int = LEAST, most: int = 2000, doc_id:
     known = F.coalesce(F.col(lang), F.lit(_UNKNOWN))
     texts = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"), known.alias("lang"),
                         F.xxhash64(known).alias("lang_key"))
-    named, totals = _named(texts, frequent_phrases(texts, least))
-    named = write_parquet(named.select("lang", F.col("text").alias("phrase"), F.split("text", " ").alias("words"), "f"),
-                          new_output_dir(docs.sparkSession, "frequent"))
+    counted = frequent_phrases(texts, least)
+    langs = texts.select("lang", F.col("lang_key").alias("phrase")).distinct()
+    totals = write_parquet(langs.join(counted, "phrase").select("lang", "phrase", F.col("f").alias("n")), new_output_dir(docs.sparkSession, "totals"))
+    named = (_named(texts, counted.join(totals, "phrase", "left_anti"))
+             .select("lang", F.col("text").alias("phrase"), F.split("text", " ").alias("words"), "f"))
+    totals = totals.drop("phrase")
     longer = named.where(F.size("words") > 1)
 
     def part(first: int | F.Column, size) -> F.Column:
