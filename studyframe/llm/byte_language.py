@@ -143,6 +143,14 @@ def document_probabilities(data: np.ndarray, at: np.ndarray, weights: dict) -> n
     return totals / np.maximum(sizes, 1)[:, None]
 
 
+def last_place(sizes: list[int], most: int) -> float:
+    """Up to which place all languages are taken if they give ``most`` documents together."""
+    left = sorted(sizes)
+    while left and left[0] * len(left) < most:
+        most -= left.pop(0)
+    return most / len(left) if left else max(sizes)
+
+
 def fit(docs: DataFrame, lang: str = "lang", doc_id: str = "doc_id", text: str = "text") -> tuple[list[str], dict]:
     """The languages and the network learned from ``docs``; rows without a language or text are left out."""
     known = docs.where(F.col(lang).isNotNull() & (F.length(text) > 0)).select(F.col(doc_id).alias("id"), F.col(lang).alias("lang"), text)
@@ -155,10 +163,11 @@ def fit(docs: DataFrame, lang: str = "lang", doc_id: str = "doc_id", text: str =
         return [UNKNOWN], start(1)
     # a document's place within its language, as its hash has it: the first places of all languages are taken
     place = (F.xxhash64(F.lit(7), "id") / F.lit(2.0 ** 64) + 0.5) * F.col("size")
+    last = last_place([row.size for row in sizes], DOCUMENTS)
     sizes = F.broadcast(docs.sparkSession.createDataFrame(sizes, "lang string, size long"))
-    sample = (known.join(sizes, "lang").select("id", "lang", pieces.alias("pieces"), place.alias("place"))
-              .orderBy("place", "id").limit(DOCUMENTS).collect())
-    found = [(piece.encode(), languages.index(row.lang)) for row in sample for piece in set(row.pieces)]
+    sample = (known.join(sizes, "lang").withColumn("place", place).where(F.col("place") <= 1.2 * last + 20)
+              .select("id", "lang", pieces.alias("pieces"), "place").orderBy("place", "id").limit(DOCUMENTS).collect())
+    found = [(piece.encode(), languages.index(row.lang)) for row in sample for piece in dict.fromkeys(row.pieces)]
     return languages, train([piece for piece, _ in found], np.array([label for _, label in found]), len(languages))
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from studyframe.sources.tables import new_output_dir, write_parquet
 
 SLOTS = 1 << 15
+#: Bits of the filter that finds most documents that are not trusted before their texts are shuffled.
+MARKS = 1 << 20
 #: Least mean log-likelihood ratio of a kept document.
 THRESHOLD = -0.1
 _WHITE = "[\\x20\\x09-\\x0D]+"
@@ -63,15 +65,32 @@ def repeated_words(codes: Column) -> Column:
     return F.when(F.size(codes) <= _WINDOW, F.lit(0)).otherwise(_bind(windows, of))
 
 
+def _may_be_among(ids: DataFrame, value: Column) -> Column:
+    """Whether a value may be one of the ``id``; true for all that are.
+
+    It tests one of ``MARKS`` bits, which travel with the plan as constants, so its size is fixed.
+    """
+    def mark(of: Column) -> Column:
+        return F.pmod(F.xxhash64(of), F.lit(MARKS)).cast("int")
+
+    words = ids.select(mark(F.col("id")).alias("mark")).groupBy(F.shiftright("mark", 5).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, mark % 32)")).alias("bits"))
+    found = dict(words.collect())
+    bits = F.split(F.lit(" ".join(str(found.get(word, 0)) for word in range(MARKS // 32))), " ").cast("array<long>")
+    return _bind(mark(value), lambda m: F.call_function("shiftright", F.get(bits, F.shiftright(m, 5)), m % 32).bitwiseAND(F.lit(1)) == 1)
+
+
 def slot_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Column:
     """The log-likelihood ratio of every slot, as one constant array of ``SLOTS`` numbers.
 
     ``trusted`` has the ids of trusted documents. Counts start at one, so a slot seen in neither is neutral.
     """
-    ids = trusted.select(F.col(doc_id).alias("__id")).distinct()
-    slots = _bind(word_codes(F.col(text)), _slots)
+    ids = trusted.select(F.col(doc_id).alias("id")).where("id is not null").distinct()
+    docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    slots = _bind(word_codes(F.col("text")), _slots)
     everything = docs.select(F.explode(slots).alias("slot")).groupBy("slot").agg(F.count("*").alias("all"))
-    chosen = (docs.join(ids, F.col(doc_id) == F.col("__id"), "left_semi").select(F.explode(slots).alias("slot"))
+    # a merge join at every size: the trusted ids may be too many to send to all tasks
+    chosen = (docs.where(_may_be_among(ids, F.col("id"))).join(ids.hint("merge"), "id", "left_semi").select(F.explode(slots).alias("slot"))
               .groupBy("slot").agg(F.count("*").alias("target")))
     counts = (docs.sparkSession.range(SLOTS).select(F.col("id").cast("int").alias("slot"))
               .join(everything, "slot", "left").join(chosen, "slot", "left").fillna(0, ["all", "target"]))

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studyframe.llm import (bpe_tree, byte_language, collocations, containment, importance, merkle, minmax_dedup, mixture, positive_unlabelled,
-                            site_tree, token_counts, toxicity, warc)
+from studyframe.llm import (batches, bpe_tree, byte_language, collocations, containment, importance, merkle, minmax_dedup, mixture,
+                            positive_unlabelled, site_tree, token_counts, toxicity, warc)
 from studyframe.llm.samples import held_out, labelled
 from studyframe.sources.tables import new_output_dir, read_table
 
@@ -121,6 +121,7 @@ def record_proofs(spark: SparkSession, root: str) -> DataFrame:
 
 def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The 2,000 phrases of each language whose words occur together most above chance."""
+    batches.keep_small(spark)
     return collocations.collocations(read_table(spark, root, "documents"))
 
 

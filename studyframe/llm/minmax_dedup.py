@@ -225,8 +225,7 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Da
     Of repeated rows (same id and text) one stays. Texts without words all stay. Rows without an id
     stay only where no row of their group has one.
     """
-    kept = near_duplicates(docs, shingle, percent).where("kept").select(
-        F.col("doc_id").alias("__id"), F.col("text_key").alias("__key")).distinct()
-    keyed = docs.withColumn("__text", F.xxhash64("text"))
-    chosen = keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__text") == F.col("__key")), "left_semi")
-    return chosen.dropDuplicates(["doc_id", "__text"]).drop("__text")
+    kept = near_duplicates(docs, shingle, percent).where("kept").select("doc_id", "text_key").distinct()
+    whole = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    same = whole["doc_id"].eqNullSafe(kept["doc_id"]) & (whole["text_key"] == kept["text_key"])
+    return whole.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_key"]).select("row.*")

@@ -141,9 +141,10 @@ def learn(trusted: DataFrame, docs: DataFrame, text: str = "text") -> dict:
     Without trusted documents it finds every document good.
     """
     good = trusted.select(feature_column("text").alias("f")).limit(TRUSTED).toArrow()["f"].to_pylist()
-    mixed = some_rows(docs.select(F.xxhash64(text).alias("key")).distinct(), "key", UNLABELLED)
-    mixed = (docs.withColumn("__key", F.xxhash64(text)).join(F.broadcast(mixed), F.col("__key") == F.col("key"), "left_semi")
-             .dropDuplicates(["__key"]).select(feature_column(text).alias("f")).toArrow()["f"].to_pylist())
+    docs = docs.select(F.xxhash64(text).alias("key"), F.col(text).alias("text"))
+    mixed = some_rows(docs.select("key").distinct(), "key", UNLABELLED)
+    mixed = (docs.join(F.broadcast(mixed), "key", "left_semi").dropDuplicates(["key"])
+             .select(feature_column("text").alias("f")).toArrow()["f"].to_pylist())
     if not good or not mixed:
         return fit(np.zeros((1, FEATURES)), np.zeros((1, FEATURES)), 0.98)
     return fit(np.array(good), np.array(mixed))

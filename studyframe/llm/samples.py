@@ -12,8 +12,13 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def some_rows(df: DataFrame, key: str, most: int) -> DataFrame:
-    """At most ``most`` rows, the same ones each time: those whose key has the smallest hashes."""
-    return df.orderBy(F.xxhash64(F.lit(7), F.col(key)), key).limit(most)
+    """At most ``most`` rows, the same ones each time: those whose key has the smallest hashes.
+
+    Keys must be distinct. Rows far beyond the last place are dropped where they are, so that tasks hand on few more than are taken.
+    """
+    place = F.xxhash64(F.lit(7), F.col(key))
+    about = df.agg(F.approx_count_distinct(key, 0.02)).first()[0]
+    return df.where((place / F.lit(2.0 ** 64) + 0.5) * about <= 1.2 * most + 100).orderBy(place, key).limit(most)
 
 
 def labelled(docs: DataFrame, labels: DataFrame, label: str, most: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
