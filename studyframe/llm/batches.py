@@ -1,7 +1,10 @@
-"""How many texts Spark hands to Python at a time."""
+"""The memory that texts take in Python workers: small batches, and giving back what a task has used."""
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 #: Texts of a corpus are thousands of characters long, so Spark's usual 10,000 rows would fill hundreds of megabytes.
@@ -16,3 +19,11 @@ def keep_small(spark: SparkSession) -> None:
     """
     if not 0 < int(spark.conf.get(_SETTING)) <= ROWS:
         spark.conf.set(_SETTING, str(ROWS))
+
+
+def give_back() -> None:
+    """Return freed memory to the system at the end of a task, since a worker may idle beside the next tasks for a minute."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studyframe.llm import batches as memory
+
 #: How a text is split before merging: contractions, words, numbers and signs, each with the space before it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts of at most so many characters, and so many ids, are leaves of the tree.
@@ -97,6 +99,7 @@ def encode(docs: DataFrame, ranks_file: str, text: str = "text", ids: str = "tok
             ends = np.cumsum([0, *map(len, lists)])
             flat = np.concatenate(lists) if lists else np.zeros(0, np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))
+        memory.give_back()
 
     return docs.withColumn(ids, encoded(text))
 
@@ -110,5 +113,6 @@ def decode(docs: DataFrame, ranks_file: str, ids: str = "token_ids", decoded: st
         for lists in batches:
             yield pa.array([decode_tree(np.asarray(value.values) if value.is_valid else np.zeros(0, np.int32),
                                         encoding.decode_bytes) for value in lists], pa.binary())
+        memory.give_back()
 
     return docs.withColumn(decoded, joined(ids))

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studyframe.llm import batches as memory
 from studyframe.llm import words
 
 UNKNOWN = "und"
@@ -22,7 +23,7 @@ UNKNOWN = "und"
 DOCUMENTS, PIECES, PIECE = 4000, 12, 64
 HIDDEN, TRAIN_WIDTH, BATCH, STEPS = 12, 48, 256, 160
 #: Texts are read in windows of so many bytes, of which so many are computed at once.
-WIDTH, TOGETHER = 96, 2048
+WIDTH, TOGETHER = 96, 1024
 _PAD = 256  # follows the last byte of a text that doesn't fill its window
 
 
@@ -189,6 +190,7 @@ def identify(docs: DataFrame, model: tuple[list[str], dict], text: str = "text")
             yield pa.StructArray.from_arrays(
                 [pa.array([languages[b] if ok else UNKNOWN for b, ok in zip(best, letters)], pa.string()),
                  pa.array(np.where(letters, np.clip(found.max(1), 0, 1), 0.0) if len(found) else [], pa.float64())], ["lang", "score"])
+        memory.give_back()
 
     return (docs.withColumn("__found", predicted(text))
             .withColumns({"lang_pred": F.col("__found.lang"), "score": F.col("__found.score")}).drop("__found"))

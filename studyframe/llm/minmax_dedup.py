@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from studyframe.llm import batches as memory
 from studyframe.llm import sieve, words
 from studyframe.llm.components import connected_components
 from studyframe.sources.tables import new_output_dir, write_parquet
@@ -71,6 +72,7 @@ def signatures(text: str, n: int):
             yield pa.StructArray.from_arrays(
                 [pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
                  pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat))], ["n_shingles", "node", "bands"])
+        memory.give_back()
 
     return signed(text)
 
@@ -92,6 +94,7 @@ def _sets_of(docs: DataFrame, signed: DataFrame, nodes: DataFrame, n: int) -> Da
             ends = np.cumsum([0, *map(len, sets)])
             yield pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)),
                                            pa.array(np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)))
+        memory.give_back()
 
     texts = (docs.select("text_key", "text").where(may_be_wanted("text_key"))
              .select("text_key", distinct_shingles("text").alias("shingles")))

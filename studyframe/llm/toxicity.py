@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studyframe.llm import batches as memory
 from studyframe.llm import words
 
 #: The letters that a sign or digit imitates.
@@ -41,7 +42,7 @@ BEGINNINGS = (3, 4, 5, 6, 7, 8)
 #: Of so many learned words with one beginning, the beginning is learned instead.
 ENDINGS = 3
 #: Words that a task remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 #: Texts of the corpus are folded to these classes: not a letter, a to z, other letters.
 _CLASSES = 28
 _FOLDED = np.zeros(256, np.int64)
@@ -294,5 +295,7 @@ def with_toxicity(docs: DataFrame, model: np.ndarray, lexicon: dict[str, float],
         for texts in batches:
             found = (entries_of(known.of(value.as_py() or "")) & lexicon.keys() for value in texts)
             yield pa.array([max((lexicon[entry] for entry in entries), default=otherwise) for entries in found], pa.float64())
+        del known
+        memory.give_back()
 
     return docs.withColumn("score", scored(text))
