@@ -16,7 +16,7 @@ from studyframe import config
 from studyframe.functions import paths
 from studyframe.plans import files, responses
 from studyframe.sources import upsert
-from studyframe.sources.csv_files import CSV_OPTIONS, bind_records, select_records, wide_schema
+from studyframe.sources.csv_files import bind_files, read_files
 from studyframe.sources.tables import bounded_listing
 
 CHANGED = ("NEW", "UPDATED")
@@ -54,8 +54,7 @@ def refresh_responses(spark: SparkSession, files_root: str, plan: DataFrame, mas
         return False
     root = files_root.rstrip("/")
     with bounded_listing(spark):
-        scan = spark.read.schema(wide_schema()).options(**CSV_OPTIONS).csv([f"{root}/{p}" for p in wanted])
-        read = bind_records(select_records(scan, root, paths.is_response_file), config.RESPONSE_FIELDS)
+        read = bind_files(read_files(spark, [f"{root}/{p}" for p in wanted]), root, config.RESPONSE_FIELDS, keep=paths.is_response_file)
         current = upsert.read(spark, table)
         rows = responses.prepare_responses(read.rows, master).select(*current.columns)
         keys = changed.select(F.col("rel_path").alias("source_file"))

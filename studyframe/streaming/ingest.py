@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from studyframe import config
 from studyframe.functions import paths
 from studyframe.operators.enrich import excluded_pids
-from studyframe.sources.csv_files import CSV_OPTIONS, WIDTH, bind_records, select_records, wide_schema
+from studyframe.sources.csv_files import FILE_OPTIONS, bind_files
 from studyframe.sources.tables import bounded_listing
 
 # Files dated long before they arrive are still new: the stream's age limit is set far out.
@@ -37,19 +37,17 @@ def ingest_new_files(spark: SparkSession, source_root: str, table: str, checkpoi
                      fields: Sequence[tuple[str, str, str]], keep: Callable[[Column], Column],
                      folder: Callable[[Column], Column], exclusions: DataFrame | None = None,
                      required: Sequence[str] = (), columns: Sequence[str] | None = None,
-                     prepare: Callable[[DataFrame], DataFrame] | None = None, width: int = WIDTH) -> None:
+                     prepare: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Take every file that arrived since the last run and append its rows to ``table``.
 
     Files that cannot be bound to their header are listed with the reason in ``<table>_rejected``.
     """
-    stream = (spark.readStream.schema(wide_schema(width)).options(**CSV_OPTIONS)
-              .option("maxFileAge", MAX_FILE_AGE).csv(source_root)
+    stream = (spark.readStream.format("text").options(**FILE_OPTIONS).option("maxFileAge", MAX_FILE_AGE).load(source_root)
               .select("*", F.col("_metadata.file_path").alias("__path"),
                       F.col("_metadata.file_modification_time").alias("__mtime")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        records = select_records(batch, source_root, keep, width, path_col="__path", mtime_col="__mtime")
-        read = bind_records(records, fields, required, width)
+        read = bind_files(batch, source_root, fields, required, keep, path="__path", modified="__mtime")
         # A file is taken once, so what keeps its rows out is written down beside the table.
         (read.files.filter("rejected").select("source_file", "rows", "reason").write.mode("overwrite")
          .parquet(f"{table}_rejected/batch_id={batch_id}"))

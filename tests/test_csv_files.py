@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from studyframe import config
 from studyframe.plans import ingest, notes, responses
+from studyframe.streaming import ingest as streaming_ingest
 
 FULL = ("Participant ID,Moderator Initials,Device Type,Session Type,Study Day,Daily Session,Survey Type,Timestamp,"
         "Global Time (seconds),Target Time (seconds),Deviation (seconds),Response,Focus,Missed")
@@ -60,6 +61,7 @@ def test_header_drift_binds_by_name(spark, scratch):
     assert ("101/final/101_D1S1_responses_final_0 2.csv", 1) in rows
     files = {r["source_file"]: r for r in read.files.collect()}
     assert files["109/final/109_header_only_responses_final.csv"]["rows"] == 0
+    assert files["110/final/110_empty_responses_final.csv"]["reason"] == "the file is empty"
 
 
 def test_clean_rows_from_files(spark, scratch):
@@ -150,3 +152,19 @@ def test_unnamed_cells_keep_their_place_and_rejects_have_a_reason(spark, scratch
     assert (row["survey_type"], row["daily_session"], row["response_raw"]) == ("misc", 2, "7")
     rejected = read.files.filter("rejected").collect()
     assert [(r["source_file"][:3], r["reason"]) for r in rejected] == [("102", "a row is longer than the header")]
+
+
+def test_headers_of_any_width_load_whole(spark, scratch):
+    # Invented files with 40 and 300 columns, the known ones last.
+    root = str(scratch / "tree")
+    for pid, extra in ((101, 26), (102, 286)):
+        header = "".join(f"Sensor {i}," for i in range(extra)) + FULL
+        write(root, f"{pid}/final/{pid}_D1S1_responses_final_0.csv",
+              header + "\n" + f"{',' * extra}{pid},AB,Dev A,Seated,1,1,misc,t,61.5,60,1.5,7,f,False\n" * 2)
+    read = responses.read_response_files(spark, root)
+    want = {(str(pid), line, "7") for pid in (101, 102) for line in (1, 2)}
+    assert {(r["participant_id"], r["line_no"], r["response_raw"]) for r in read.rows.collect()} == want
+    assert read.files.filter("rejected").count() == 0
+    streaming_ingest.ingest_response_files(spark, root, str(scratch / "raw"), str(scratch / "checkpoint"))
+    assert {(r["participant_id"], r["line_no"], r["response_raw"]) for r in
+            streaming_ingest.read_ingested(spark, str(scratch / "raw")).collect()} == want
