@@ -3,8 +3,10 @@
 A file stream over the upload folder picks up each new file once; the stream's checkpoint
 records which files were taken, so a stopped job resumes without loss or repeats. Each
 micro-batch holds whole files, so the header binding of the batch reader applies unchanged
-inside ``foreachBatch``. Batch ``N`` is written to ``<table>/batch_id=N`` with overwrite, so a
-batch replayed after a failure replaces its own output instead of adding to it. Runs use
+inside ``foreachBatch``. Batch ``N`` is written to ``<table>/batch_id=N`` and then listed as complete
+(:mod:`studyframe.streaming.commits`). A batch replayed after a failure is written anew if it was
+not listed yet, and left alone if it was, so what others have read of it stays true. A table and its
+checkpoint belong together: a new checkpoint needs a new table. Runs use
 ``availableNow``: take everything that has arrived, then stop.
 """
 
@@ -20,6 +22,7 @@ from studyframe.functions import paths
 from studyframe.operators.enrich import excluded_pids
 from studyframe.sources.csv_files import FILE_OPTIONS, bind_files
 from studyframe.sources.tables import bounded_listing
+from studyframe.streaming import commits
 
 # Files dated long before they arrive are still new: the stream's age limit is set far out.
 MAX_FILE_AGE = "36500d"
@@ -47,6 +50,8 @@ def ingest_new_files(spark: SparkSession, source_root: str, table: str, checkpoi
                       F.col("_metadata.file_modification_time").alias("__mtime")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if commits.holds(spark, table, batch_id):
+            return
         read = bind_files(batch, source_root, fields, required, keep, path="__path", modified="__mtime")
         # A file is taken once, so what keeps its rows out is written down beside the table.
         (read.files.filter("rejected").select("source_file", "rows", "reason").write.mode("overwrite")
@@ -59,7 +64,9 @@ def ingest_new_files(spark: SparkSession, source_root: str, table: str, checkpoi
         if columns is not None:
             rows = rows.select(*columns)
         rows.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        commits.add(spark, table, batch_id)
 
+    commits.start(spark, table)
     with bounded_listing(spark):
         query = (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True).start())

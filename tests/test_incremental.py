@@ -120,6 +120,44 @@ def test_live_time_course_follows_arrivals(spark, scratch):
     assert abs(second["sem"] - (((1 - 4) ** 2 + (3 - 4) ** 2 + (8 - 4) ** 2) / 2) ** 0.5 / 3 ** 0.5) < 1e-12
 
 
+def test_replayed_batches_change_no_live_result(spark, scratch, monkeypatch):
+    src, raw, checkpoint = str(scratch / "src"), str(scratch / "raw"), str(scratch / "ck")
+    master = spark.createDataFrame([], "row_no long, participant_id string, study_day int, session_name string, location string")
+    row = "{},AB,Dev A,Seated,1,1,misc,t,60,60,0,{},f,False\n"
+    outputs = {name: str(scratch / name) for name in ("course", "flags")}
+
+    def follow():
+        live.live_time_course(spark, raw, master, outputs["course"], str(scratch / "ck-course"))
+        live.live_outcome_flags(spark, raw, outputs["flags"], str(scratch / "ck-flags"))
+        course = live.read_live_time_course(spark, outputs["course"]).first()
+        flags = live.read_live_outcome_flags(spark, outputs["flags"]).collect()
+        return (course["mean"], course["n"], course["participants"]), {r["participant_id"]: r["outcome"] for r in flags}
+
+    def forget_last(log):
+        """Lose the record that the last batch was done, as a crash right after its work does."""
+        last = max((p for p in (log / "commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+        last.unlink()
+        (log / "commits" / f".{last.name}.crc").unlink(missing_ok=True)
+
+    write(src, "101/final/101_a_responses_final.csv", FULL + "\n" + row.format(101, 1) + row.format(101, 2))
+    ingest.ingest_response_files(spark, src, raw, checkpoint)
+    assert follow() == ((1.5, 2, 1), {"101": "No"})
+    forget_last(scratch / "ck")
+    forget_last(scratch / "ck-course")
+    ingest.ingest_response_files(spark, src, raw, checkpoint)
+    assert follow() == ((1.5, 2, 1), {"101": "No"})
+
+    # A batch that is written but not listed is not read, and is read once after its replay.
+    write(src, "102/final/102_a_responses_final.csv", FULL + "\n" + row.format(102, 6))
+    with monkeypatch.context() as broken:
+        broken.setattr(ingest.commits, "add", lambda *_: 1 / 0)
+        with pytest.raises(Exception, match="ZeroDivisionError"):
+            ingest.ingest_response_files(spark, src, raw, checkpoint)
+    assert follow() == ((1.5, 2, 1), {"101": "No"})
+    ingest.ingest_response_files(spark, src, raw, checkpoint)
+    assert follow() == ((3.0, 3, 2), {"101": "No", "102": "Yes"})
+
+
 def test_roster_orders_numerically(spark):
     src = listing(spark, [("1000/final/a.csv", 1, 1), ("999/x.csv", 1, 1), ("DQ/5/final/a.csv", 1, 1), ("Test/a.csv", 1, 1)])
     got = [(r["participant_id"], r["roster_order"]) for r in files.roster(src).orderBy("roster_order").collect()]
