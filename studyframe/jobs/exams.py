@@ -40,7 +40,7 @@ def exam_observations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _deltas(spark: SparkSession, root: str) -> DataFrame:
-    return exams.deltas(_observations(spark, root))
+    return exams.sheet_deltas(read_table(spark, root, "exam_records"), read_table(spark, root, "session_lookup"))
 
 
 def exam_deltas(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +96,7 @@ def exam_phase_means_by_group(spark: SparkSession, root: str) -> DataFrame:
 
 def exam_valid_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of valid Pre and Post values per metric and session."""
-    return exams.valid_pairs(_observations(spark, root))
+    return exams.valid_pairs(exams.sheet_pairs(read_table(spark, root, "exam_records"), read_table(spark, root, "session_lookup")))
 
 
 def exam_failure_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -127,3 +127,8 @@ def exam_typed_failures(spark: SparkSession, root: str) -> DataFrame:
 def exam_views_for_selection(spark: SparkSession, root: str) -> DataFrame:
     """Both exam views for a fixed selection of participants, with readable metric names."""
     return exams.selection_views(read_table(spark, root, "exam_records"), read_table(spark, root, "session_lookup"), SELECTED_PARTICIPANTS)
+
+
+def exam_detectable_change(spark: SparkSession, root: str) -> DataFrame:
+    """Per metric: the change that exceeds a person's usual variation, and how many sessions reach it."""
+    return exams.detectable_changes(read_table(spark, root, "exam_records"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studyframe.plans import files
+from studyframe.plans import audit, files
 from studyframe.sources.tables import read_table
 
 
@@ -38,3 +38,13 @@ def sync_plan(spark: SparkSession, root: str) -> DataFrame:
     plan = files.sync_plan(read_table(spark, root, "source_listing"), read_table(spark, root, "target_listing"),
                            read_table(spark, root, "exclusion_list"))
     return plan.select("rel_path", "participant_id", "source_modified", "target_modified", "action")
+
+
+def file_load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every uploaded file: its loader, status, rows and rows kept."""
+    return audit.file_loads(*[read_table(spark, root, t) for t in ("source_listing", "survey_prompts", "session_notes")])
+
+
+def revised_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings that were edited in response files after these were last synced."""
+    return audit.revised_ratings(read_table(spark, root, "synced_prompts"), read_table(spark, root, "survey_prompts"))

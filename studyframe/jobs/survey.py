@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from studyframe import config
 from studyframe.operators import enrich, ordering, stats
-from studyframe.plans import responses, timecourse
+from studyframe.plans import people, responses, timecourse
 from studyframe.sources.tables import new_output_dir, read_table
 
 # Participants picked in the dashboard's selector for the selection view.
@@ -166,3 +166,13 @@ def response_quality_report(spark: SparkSession, root: str) -> DataFrame:
 def response_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Rows of eligible response files dropped for a missed prompt or no numeric response, with the reason."""
     return responses.quarantine(read_table(spark, root, "survey_prompts"))
+
+
+def device_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Which of two devices makes the same people sicker."""
+    return people.device_comparison(cohort_responses(spark, root))
+
+
+def habituation_by_group(spark: SparkSession, root: str) -> DataFrame:
+    """Whether participants get used to it: the trend of sickness over the sessions, by recruitment group."""
+    return people.habituation(cohort_responses(spark, root))

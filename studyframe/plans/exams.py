@@ -90,13 +90,36 @@ def observations(raw: DataFrame, lookup: DataFrame | None, metrics: Sequence[Met
 
 
 def deltas(obs: DataFrame) -> DataFrame:
-    """Post minus pre per metric and session pair; a failed side marks the pair and nulls the delta.
+    """Post minus pre per metric and session pair, from measurements; see :func:`sheet_deltas`."""
+    return _changes(pairing.pre_post_pairs(obs, ["metric", *PAIR_KEY], carry=["row_no", "value", "failed"],
+                                           pre_carry=[*META, "examiner"]))
 
-    Pre and Post rows pair on participant, day and session with NULL matching NULL; k Pre
-    and j Post rows give k x j pairs. Metadata and examiner come from the Pre row.
+
+def sheet_pairs(raw: DataFrame, lookup: DataFrame | None, metrics: Sequence[Metric] = config.METRICS) -> DataFrame:
+    """Every Pre exam row with every Post row of its session, one row per metric with both values and failure flags.
+
+    Rows pair on participant, day and session with NULL matching NULL; k Pre and j Post rows
+    give k x j pairs. Whole exam rows are paired and unpivoted afterwards, so the join moves each
+    of them once and not once per metric. Metadata and examiner come from the Pre row.
     """
-    pairs = pairing.pre_post_pairs(obs, ["metric", *PAIR_KEY], carry=["row_no", "value", "failed"],
-                                   pre_carry=[*META, "examiner"])
+    rows = with_session_meta(raw, lookup).withColumn("texts", F.array(*[F.col(m.name) for m in metrics]))
+    pairs = pairing.pre_post_pairs(rows, PAIR_KEY, carry=["row_no", "texts"], pre_carry=[*META, "examiner"])
+    cells = F.array(*[F.struct(F.lit(m.name).alias("metric"), F.lit(m.parser).alias("parser"), F.lit(m.tracks_failures).alias("tracks"),
+                               F.col("pre_texts")[i].alias("pre_text"), F.col("post_texts")[i].alias("post_text"))
+                      for i, m in enumerate(metrics)])
+    long = pairs.select("pre_row_no", "post_row_no", *PAIR_KEY, *META, "examiner", F.inline(cells))
+    for side in ("pre", "post"):
+        number, failed = parsed_metric(F.col(f"{side}_text"), F.col("parser"))
+        long = long.withColumns({f"{side}_value": number, f"{side}_failed": failed & F.col("tracks")})
+    return long.drop("parser", "tracks", "pre_text", "post_text")
+
+
+def sheet_deltas(raw: DataFrame, lookup: DataFrame | None, metrics: Sequence[Metric] = config.METRICS) -> DataFrame:
+    """Post minus pre per metric and session pair; a failed side marks the pair and nulls the delta."""
+    return _changes(sheet_pairs(raw, lookup, metrics))
+
+
+def _changes(pairs: DataFrame) -> DataFrame:
     failed = F.col("pre_failed") | F.col("post_failed")
     return pairs.select(
         "metric", F.col("pre_row_no"), F.col("post_row_no"), *PAIR_KEY,
@@ -161,11 +184,10 @@ def phase_means(obs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
                                                         F.count("*").cast("bigint").alias("n"))
 
 
-def valid_pairs(obs: DataFrame) -> DataFrame:
-    """Pairs of valid Pre and Post values per metric and session (NULL keys match), k x j for repeats."""
-    valid = obs.filter(F.col("status") == "valid")
-    pairs = pairing.pre_post_pairs(valid, ["metric", *PAIR_KEY], carry=["row_no", "value"])
-    return pairs.select("metric", "pre_row_no", "post_row_no", *PAIR_KEY, "pre_value", "post_value")
+def valid_pairs(pairs: DataFrame) -> DataFrame:
+    """Of the pairs of a sheet, those with a valid Pre and a valid Post value."""
+    valid = [F.col(f"{side}_value").isNotNull() & ~F.coalesce(f"{side}_failed", F.lit(False)) for side in ("pre", "post")]
+    return pairs.where(valid[0] & valid[1]).select("metric", "pre_row_no", "post_row_no", *PAIR_KEY, "pre_value", "post_value")
 
 
 def failure_rates(obs: DataFrame) -> DataFrame:
@@ -221,7 +243,7 @@ def selection_views(raw: DataFrame, lookup: DataFrame, ids: Sequence[str]) -> Da
     """Change and pre/post means of every metric for chosen participants; ``participants`` is the selection's size."""
     chosen = raw.where(F.col("participant_id").isin(*ids))
     obs = observations(chosen, lookup)
-    changes = deltas(obs).groupBy("metric").agg(F.count("delta").alias("n_pairs"), F.avg("delta").alias("mean_delta"),
+    changes = sheet_deltas(chosen, lookup).groupBy("metric").agg(F.count("delta").alias("n_pairs"), F.avg("delta").alias("mean_delta"),
                                                 F.count_if("delta_failed").alias("n_failed"))
     valid = [F.when((F.col("status") == "valid") & (F.col("phase") == phase), F.col("value")) for phase in config.PHASE_ORDER]
     points = obs.groupBy("metric").agg(F.count(valid[0]).alias("n_pre"), F.avg(valid[0]).alias("pre_mean"),
@@ -230,3 +252,28 @@ def selection_views(raw: DataFrame, lookup: DataFrame, ids: Sequence[str]) -> Da
             .na.fill(0, ["n_pairs", "n_failed", "n_pre", "n_post"])
             .select("metric", "label", "n_pairs", "mean_delta", "n_failed", "n_pre", "pre_mean", "n_post", "post_mean",
                     F.lit(len(ids)).cast("bigint").alias("participants")))
+
+
+def detectable_changes(raw: DataFrame, metrics: Sequence[Metric] = config.METRICS) -> DataFrame:
+    """Per metric: how much people's own Pre values vary, and how many session changes exceed that.
+
+    A change is detectable at 1.96 standard errors of the difference of two values of one person. Rows
+    with the same ``row_no`` are one exam row.
+    """
+    rows = raw.dropDuplicates(["row_no"])
+    baseline = observations(rows, None, metrics).where((F.col("phase") == "Pre") & (F.col("status") == "valid") & F.col("participant_id").isNotNull())
+    people = baseline.groupBy("metric", "participant_id").agg(F.count("*").alias("n"), F.var_pop("value").alias("variance"))
+    spread = people.groupBy("metric").agg(F.sum("n").alias("n_values"), F.count("*").alias("n_participants"),
+                                          F.sum(F.col("n") * F.col("variance")).alias("squares"))
+    spare = F.col("n_values") - F.col("n_participants")
+    spread = spread.withColumn("within_sd", F.when(spare > 0, F.sqrt(F.col("squares") / spare)))
+    names = raw.sparkSession.range(1).select(F.explode(F.array(*[F.lit(m.name) for m in metrics])).alias("metric"))
+    limits = names.join(spread, "metric", "left").select(
+        "metric", F.coalesce("n_values", F.lit(0)).alias("n_values"), F.coalesce("n_participants", F.lit(0)).alias("n_participants"),
+        "within_sd", (1.96 * F.sqrt(F.lit(2.0)) * F.col("within_sd")).alias("detectable_change"))
+    limit, delta = F.col("detectable_change"), F.col("delta")
+    counted = (sheet_deltas(rows, None, metrics).where(delta.isNotNull()).join(limits.select("metric", "detectable_change"), "metric")
+               .groupBy("metric").agg(F.count("*").alias("pairs"), F.count_if(delta > limit).alias("risen"), F.count_if(delta < -limit).alias("fallen")))
+    return limits.join(counted, "metric", "left").select(
+        *limits.columns, F.coalesce("pairs", F.lit(0)).alias("pairs"),
+        *[F.when(limit.isNotNull(), F.coalesce(c, F.lit(0))).alias(c) for c in ("risen", "fallen")])

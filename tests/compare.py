@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("survey_prompts", "session_notes", "master_sheet", "session_lookup", "exam_records", "exclusion_list",
-          "source_listing", "target_listing")
+          "source_listing", "target_listing", "synced_prompts")
 
 
 def duck_result(sql: str, root: str) -> pd.DataFrame:
