@@ -1,4 +1,4 @@
-"""Accounting for uploaded files: what became of each one, and which ratings were edited after a sync."""
+"""Accounting for uploaded files: what became of each one, which ratings were edited after a sync, and which IDs are misfiled."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from studyframe import config
 from studyframe.functions import paths
-from studyframe.functions.text import is_number, to_number
+from studyframe.functions.text import is_number, strip, to_number
 from studyframe.plans import responses
 
 LINE = ("source_file", "line_no")
@@ -60,3 +60,24 @@ def revised_ratings(synced: DataFrame, present: DataFrame) -> DataFrame:
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return merged.where(~old.eqNullSafe(new)).select(
         *LINE, line["participant_id"].alias("participant_id"), line["survey_type"].alias("survey_type"), old, new, change.alias("change"))
+
+
+def misfiled_ids(ratings: DataFrame, notes: DataFrame, master: DataFrame) -> DataFrame:
+    """Participant IDs of ratings and notes that differ from the folder their file lies in, and how they differ.
+
+    Rows are counted by file and ID before anything is joined. ``folder_known`` tells whether the folder's
+    own ID would find the participant's attributes.
+    """
+    own, folder = F.col("participant_id"), F.col("folder_id")
+    rows = (ratings.select(F.lit("responses").alias("kind"), "source_file", "participant_id")
+            .unionByName(notes.select(F.lit("notes").alias("kind"), "source_file", "participant_id")))
+    misfiled = (rows.groupBy("kind", "source_file", "participant_id").agg(F.count("*").alias("rows"))
+                .withColumn("folder_id", paths.response_participant_folder(F.col("source_file"))).where(~own.eqNullSafe(folder)))
+    people = master.select("participant_id").distinct()
+    known = (misfiled.join(people.withColumn("own_known", F.lit(True)), "participant_id", "left")
+             .join(people.select(F.col("participant_id").alias("folder_id"), F.lit(True).alias("known")), "folder_id", "left"))
+    same_number = paths.is_digits(own) & (F.ltrim(own, F.lit("0")) == F.ltrim(folder, F.lit("0")))
+    problem = (F.when(F.coalesce(strip(own), F.lit("")) == "", "missing").when(same_number, "zeros")
+               .when(F.col("own_known"), "other person").otherwise("unknown"))
+    return known.select("kind", "source_file", "participant_id", "folder_id", "rows", problem.alias("problem"),
+                        F.coalesce("known", F.lit(False)).alias("folder_known"))
