@@ -2,11 +2,16 @@
 
 The element trees of all pages of a host are merged: containers at the same place (the same chain of
 tags and classes) are one node of the host's tree. Names with digits often number the page, so an
-element that has some is also a node without them, and what is inside it belongs to that one. Over the pages that have a node, the entropy of its
-layouts (the tags inside it) and of its contents (the text inside it) says how much it carries: a
-branch that looks and reads the same on page after page is furniture. Branches of low importance are
-removed from each page, with those whose tag or class names a menu, advert, form and the like. A class
-name never removes an article or main element, nor what is around one.
+element that has some is also a node without them, and what is inside it belongs to that one. Over the
+pages that have a node, the entropy of its layouts (all tags inside it) and of its contents (the text
+inside it) says how much it carries. A branch that looks and reads the same on page after page is
+furniture. So is one whose text is new on each page but whose layout hardly changes, such as a menu, an
+advert or a footer, if a branch beside it has the layouts that vary, as articles do. Branches with the
+page's title (h1) are not judged by their layout.
+
+Branches of low importance are removed from each page. Tags and class names that tell a menu, advert,
+form and the like are a second hint, which also serves sites with too few pages to compare. A class name
+never removes an article or main element, nor what is around one.
 
 Entropies come from counts per host, node and value, so a host with a third of all pages is counted in
 many tasks.
@@ -29,6 +34,8 @@ from studyframe.sources.tables import new_output_dir, write_parquet
 LEAST_PAGES = 8
 #: Nodes with less than this part of the greatest possible entropy, in layout and in content, are removed.
 LEAST_IMPORTANCE = 0.2
+#: Nodes go, too, if their layouts vary less than this part of those of a branch beside them that has most of the variety.
+LEAST_VARIETY = 0.5
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
                   r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)"
@@ -58,13 +65,15 @@ class _Open:
     """An element that is still open: its tag, its node in the host's tree, and what was found inside.
 
     ``named`` has the numbers of nodes and blocks before an element that is named like furniture: what
-    follows them goes when it closes, unless it ``holds`` an article or main element.
+    follows them goes when it closes, unless it ``holds`` an article or main element. ``titled`` says that
+    it has the page's title, or that it is, has or lies in an article or main element.
     """
 
-    __slots__ = ("tag", "node", "numbered", "hidden", "landmark", "named", "holds", "layout", "content")
+    __slots__ = ("tag", "node", "numbered", "hidden", "landmark", "named", "holds", "titled", "layout", "content")
 
     def __init__(self, tag: str, node: int, hidden: bool, landmark: bool, named: tuple[int, int] | None = None, holds: bool = False):
         self.tag, self.node, self.hidden, self.landmark, self.named, self.holds = tag, node, hidden, landmark, named, holds
+        self.titled = landmark or holds or tag == "h1"
         self.numbered = self.layout = self.content = 0
 
 
@@ -72,10 +81,11 @@ def _names(rest: str) -> str:
     return " ".join(a or b or c for a, b, c in _NAMES.findall(rest)) if "=" in rest else ""
 
 
-def parse(page: str) -> tuple[list[tuple[int, int, int]], list[tuple[str, tuple[int, ...], bool]]]:
-    """The nodes of a page (place, layout, content) and its visible blocks of text.
+def parse(page: str, hints: bool = True) -> tuple[list[tuple[int, int, int, int, bool]], list[tuple[str, tuple[int, ...], bool]]]:
+    """The nodes of a page (place, place of the node around it, layout, content, titled) and its visible blocks of text.
 
-    A block has its text, the nodes around it and whether it lies in an article or main element.
+    A block has its text, the nodes around it and whether it lies in an article or main element. Without
+    ``hints``, tags and names hide nothing and no element counts as article or main.
     """
     nodes, blocks, text, at = [], [], [], 0
     stack = [_Open("", 0, False, False)]
@@ -93,14 +103,16 @@ def parse(page: str) -> tuple[list[tuple[int, int, int]], list[tuple[str, tuple[
         gone = stack.pop()
         around = stack[-1]
         around.holds |= gone.holds
+        around.titled |= gone.titled
         if gone.named and not gone.holds:
             del nodes[gone.named[0]:], blocks[gone.named[1]:]
             gone.content = 0
         around.content = zlib.crc32(gone.content.to_bytes(4, "little"), around.content)
+        around.layout = zlib.crc32(gone.layout.to_bytes(4, "little"), around.layout)
         if gone.node != around.node:
-            nodes.append((gone.node, gone.layout, gone.content))
+            nodes.append((gone.node, around.node, gone.layout, gone.content, gone.titled))
             if gone.numbered:
-                nodes.append((gone.numbered, gone.layout, gone.content))
+                nodes.append((gone.numbered, around.node, gone.layout, gone.content, gone.titled))
 
     while found := _TAG.search(page, at):
         if found.start() > at:
@@ -140,10 +152,10 @@ def parse(page: str) -> tuple[list[tuple[int, int, int]], list[tuple[str, tuple[
                 close()
         around = stack[-1]
         around.layout = zlib.crc32(tag.encode("utf-8", "replace"), around.layout)
-        landmark = tag in _LANDMARKS or "main" in names.split()
-        hidden = around.hidden or tag in _NEVER or tag == "header" and not around.landmark
-        named = tag not in ("body", "html") and any(part.lower() in _FURNITURE for part in _NAME_PARTS.findall(names))
-        holds = not hidden and (tag in _LANDMARKS or named and bool(_IS_MAIN.search(rest)))
+        landmark = hints and (tag in _LANDMARKS or "main" in names.split())
+        hidden = around.hidden or tag == "head" or hints and (tag in _NEVER or tag == "header" and not around.landmark)
+        named = hints and tag not in ("body", "html") and any(part.lower() in _FURNITURE for part in _NAME_PARTS.findall(names))
+        holds = hints and not hidden and (tag in _LANDMARKS or named and bool(_IS_MAIN.search(rest)))
         plain = tag in _TEXT or tag in _INLINE
         steady = " ".join(_NUMBERED.sub("", names).split())
         node = around.node if plain else zlib.crc32(f"{tag} {steady}".encode("utf-8", "replace"), around.node)
@@ -160,28 +172,31 @@ def parse(page: str) -> tuple[list[tuple[int, int, int]], list[tuple[str, tuple[
     return nodes, blocks
 
 
-def main_text(page: str, removed: set[int]) -> str:
-    """The text of a page without the branches at ``removed``; of its article or main element, if it has one."""
-    blocks = parse(page)[1]
+def main_text(page: str, removed: set[int], hints: bool = True) -> str:
+    """The text of a page without the branches at ``removed``; with ``hints``, of its article or main element, if it has one."""
+    blocks = parse(page, hints)[1]
     if any(landmark for _, _, landmark in blocks):
         blocks = [b for b in blocks if b[2]]
     return "\n\n".join(value for value, nodes, _ in blocks if removed.isdisjoint(nodes))
 
 
-def page_nodes(pages: DataFrame) -> DataFrame:
+def page_nodes(pages: DataFrame, hints: bool = True) -> DataFrame:
     """The nodes of each of ``pages`` (``host``, ``page``, ``html``) as ``host``, ``page`` and the list ``nodes``."""
 
-    @F.arrow_udf("array<struct<node: long, layout: long, content: long>>")
+    @F.arrow_udf("array<struct<node: long, around: long, layout: long, content: long, titled: boolean>>")
     def tree(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        kind = pa.struct([*((k, pa.int64()) for k in ("node", "around", "layout", "content")), ("titled", pa.bool_())])
         for texts in batches:
             rows = []
             for text in texts:
-                merged: dict[int, tuple[int, int]] = {}
-                for node, layout, content in parse(text.as_py() or "")[0]:
-                    before = merged.get(node, (0, 0))
-                    merged[node] = (before[0] * 31 + layout) % 2**61, (before[1] * 31 + content) % 2**61
-                rows.append([{"node": n, "layout": a, "content": b} for n, (a, b) in merged.items()])
-            yield pa.array(rows, pa.list_(pa.struct([(k, pa.int64()) for k in ("node", "layout", "content")])))
+                merged: dict[int, dict] = {}
+                for node, around, layout, content, titled in parse(text.as_py() or "", hints)[0]:
+                    at = merged.setdefault(node, {"node": node, "around": around, "layout": 0, "content": 0, "titled": False})
+                    at["layout"] = (at["layout"] * 31 + layout) % 2**61
+                    at["content"] = (at["content"] * 31 + content) % 2**61
+                    at["titled"] |= titled
+                rows.append(list(merged.values()))
+            yield pa.array(rows, pa.list_(kind))
 
     return pages.select("host", "page", tree("html").alias("nodes"))
 
@@ -191,31 +206,43 @@ def low_importance(trees: DataFrame) -> DataFrame:
 
     The importance of a node is the greater of its layouts' and its contents' entropy, as a part of the
     entropy of the whole pages it occurs on; copies of one page therefore don't make its text furniture.
+    The variety of a node is its layouts' entropy as such a part. It is compared with that of the most
+    varied branch beside it, if that one is on as many pages.
     """
     seen = trees.select("host", "page", F.explode("nodes").alias("n")).select("host", "page", "n.*")
     kinds = ("layout", "content", "page")
-    values = seen.select("host", "node", F.explode(F.array(*(
-        F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("value")) for kind in kinds))).alias("v")).select("host", "node", "v.*")
-    counts = values.groupBy("host", "node", "kind", "value").agg(F.count("*").alias("n"))
+    values = seen.select("host", "node", "around", "titled", F.explode(F.array(*(
+        F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("value")) for kind in kinds))).alias("v")).select("*", "v.*").drop("v")
+    counts = values.groupBy("host", "node", "kind", "value").agg(
+        F.count("*").alias("n"), F.min("around").alias("around"), F.max("titled").alias("titled"))
     entropy = {kind: F.sum(F.when(F.col("kind") == kind, F.col("n") * F.log("n"))) for kind in kinds}
     nodes = counts.groupBy("host", "node").agg(
+        F.min("around").alias("around"), F.max("titled").alias("titled"),
         F.sum(F.when(F.col("kind") == "page", F.col("n"))).alias("pages"),
         *(total.alias(kind) for kind, total in entropy.items()))
     # n log n minus its sum over the values is n times the entropy
-    most = F.col("pages") * F.log("pages") - F.col("page")
-    own = F.col("pages") * F.log("pages") - F.least("layout", "content")
-    return nodes.where((F.col("pages") >= LEAST_PAGES) & (most > 0) & (own < LEAST_IMPORTANCE * most)).select("host", "node")
-
-
-def extract_text(pages: DataFrame, url: str = "url", page: str = "html", text: str = "text") -> DataFrame:
+    whole = F.col("pages") * F.log("pages")
+    most = whole - F.col("page")
+    judged = nodes.where((F.col("pages") >= LEAST_PAGES) & (most > 0)).select(
+        "host", "node", "around", "titled", "pages", ((whole - F.least("layout", "content")) / most).alias("importance"),
+        ((whole - F.col("layout")) / most).alias("variety"))
+    beside = judged.groupBy("host", "around").agg(F.max(F.struct(
+        (F.col("pages") * F.col("variety")).alias("weight"), F.col("pages").alias("pages"), F.col("variety").alias("variety"))).alias("best"))
+    alike = (~F.col("titled") & (F.col("best.variety") >= LEAST_VARIETY) & (F.col("best.pages") >= F.col("pages"))
+             & (F.col("variety") < LEAST_VARIETY * F.col("best.variety")))
+    return judged.join(beside, ["host", "around"]).where((F.col("importance") < LEAST_IMPORTANCE) | alike).select("host", "node")
+
+
+def extract_text(pages: DataFrame, url: str = "url", page: str = "html", text: str = "text", hints: bool = True) -> DataFrame:
     """``pages`` with the main text of each page in column ``text``, which replaces one of that name.
 
     White space inside a block is one space; blocks are joined by an empty line. A null or empty page has
     an empty text. Pages without a host in their address are one site. Repeated rows have equal results.
+    Without ``hints``, the style tree decides alone, whatever tags and class names say.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#:]*)", 1)), F.lit(""))
     hosted = pages.withColumns({"__host": host, "__page": F.xxhash64(page)})
-    trees = write_parquet(page_nodes(hosted.select(F.col("__host").alias("host"), F.col("__page").alias("page"), F.col(page).alias("html"))),
+    trees = write_parquet(page_nodes(hosted.select(F.col("__host").alias("host"), F.col("__page").alias("page"), F.col(page).alias("html")), hints),
                           new_output_dir(pages.sparkSession, "trees"))
     removed = write_parquet(trees.select("host", "page", F.explode("nodes.node").alias("node")).join(low_importance(trees), ["host", "node"])
                             .groupBy("host", "page").agg(F.collect_set("node").alias("removed")),
@@ -223,7 +250,7 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html", text: s
 
     @F.arrow_udf("string")
     def extracted(texts: pa.Array, removed: pa.Array) -> pa.Array:
-        return pa.array([main_text(t.as_py() or "", set(r.as_py() or ())) for t, r in zip(texts, removed)], pa.string())
+        return pa.array([main_text(t.as_py() or "", set(r.as_py() or ()), hints) for t, r in zip(texts, removed)], pa.string())
 
     removed = removed.withColumnsRenamed({"host": "__site", "page": "__copy", "removed": "__removed"})
     return (hosted.join(removed, (F.col("__host") == F.col("__site")) & (F.col("__page") == F.col("__copy")), "left")
