@@ -23,6 +23,7 @@ import html
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -172,12 +173,14 @@ def parse(page: str, hints: bool = True) -> tuple[list[tuple[int, int, int, int,
     return nodes, blocks
 
 
-def main_text(page: str, removed: set[int], hints: bool = True) -> str:
-    """The text of a page without the branches at ``removed``; with ``hints``, of its article or main element, if it has one."""
-    blocks = parse(page, hints)[1]
+def shown_text(page: str, hints: bool = True) -> tuple[list[int], list[tuple[str, tuple[int, ...]]]]:
+    """The nodes of a page and its visible text, in pieces with the nodes around each; with ``hints``, only that of its
+    article or main element, if it has one."""
+    nodes, blocks = parse(page, hints)
     if any(landmark for _, _, landmark in blocks):
         blocks = [b for b in blocks if b[2]]
-    return "\n\n".join(value for value, nodes, _ in blocks if removed.isdisjoint(nodes))
+    return sorted({n[0] for n in nodes}), [("\n\n".join(value for value, _, _ in same), around)
+                                           for around, same in groupby(blocks, key=lambda b: b[1])]
 
 
 def page_nodes(pages: DataFrame, hints: bool = True) -> DataFrame:
@@ -241,17 +244,24 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html", text: s
     Without ``hints``, the style tree decides alone, whatever tags and class names say.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#:]*)", 1)), F.lit(""))
-    hosted = pages.withColumns({"__host": host, "__page": F.xxhash64(page)})
-    trees = write_parquet(page_nodes(hosted.select(F.col("__host").alias("host"), F.col("__page").alias("page"), F.col(page).alias("html")), hints),
+    trees = write_parquet(page_nodes(pages.select(host.alias("host"), F.xxhash64(page).alias("page"), F.col(page).alias("html")), hints),
                           new_output_dir(pages.sparkSession, "trees"))
-    removed = write_parquet(trees.select("host", "page", F.explode("nodes.node").alias("node")).join(low_importance(trees), ["host", "node"])
-                            .groupBy("host", "page").agg(F.collect_set("node").alias("removed")),
+    # Pages with the same nodes lose the same ones, so they share one row and texts need not be shuffled to meet it.
+    kinds = trees.select("host", F.array_sort("nodes.node").alias("nodes")).select("host", F.xxhash64("nodes").alias("kind"), "nodes")
+    removed = write_parquet(kinds.dropDuplicates(["host", "kind"]).select("host", "kind", F.explode("nodes").alias("node"))
+                            .join(low_importance(trees), ["host", "node"]).groupBy("host", "kind").agg(F.collect_set("node").alias("removed")),
                             new_output_dir(pages.sparkSession, "furniture"))
 
-    @F.arrow_udf("string")
-    def extracted(texts: pa.Array, removed: pa.Array) -> pa.Array:
-        return pa.array([main_text(t.as_py() or "", set(r.as_py() or ()), hints) for t, r in zip(texts, removed)], pa.string())
-
-    removed = removed.withColumnsRenamed({"host": "__site", "page": "__copy", "removed": "__removed"})
-    return (hosted.join(removed, (F.col("__host") == F.col("__site")) & (F.col("__page") == F.col("__copy")), "left")
-            .withColumn(text, extracted(F.col(page), F.col("__removed"))).drop("__host", "__page", "__site", "__copy", "__removed"))
+    @F.arrow_udf("struct<nodes: array<long>, pieces: array<struct<text: string, around: array<long>>>>")
+    def shown(texts: pa.Array) -> pa.Array:
+        found = [shown_text(t.as_py() or "", hints) for t in texts]
+        piece = pa.struct([("text", pa.string()), ("around", pa.list_(pa.int64()))])
+        return pa.array([{"nodes": nodes, "pieces": [{"text": t, "around": around} for t, around in pieces]} for nodes, pieces in found],
+                        pa.struct([("nodes", pa.list_(pa.int64())), ("pieces", pa.list_(piece))]))
+
+    removed = removed.withColumnsRenamed({"host": "__site", "kind": "__like", "removed": "__removed"})
+    left = F.filter("__shown.pieces", lambda p: F.col("__removed").isNull() | ~F.arrays_overlap(p["around"], "__removed"))
+    return (pages.withColumns({"__host": host, "__shown": shown(page)}).withColumn("__kind", F.xxhash64("__shown.nodes"))
+            .join(removed, (F.col("__host") == F.col("__site")) & (F.col("__kind") == F.col("__like")), "left")
+            .withColumn(text, F.array_join(F.transform(left, lambda p: p["text"]), "\n\n"))
+            .drop("__host", "__shown", "__kind", "__site", "__like", "__removed"))

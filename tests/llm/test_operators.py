@@ -165,7 +165,7 @@ def test_main_text_leaves_furniture_out(spark):
     "<article class='post category-social'><p>Text</article>", "<div id=main class=with-sidebar><p>Text</div>",
     "<div class=sidebar><p>More<aside><article>Other</article></aside></div><article><div class=share>Send</div><p>Text</article>"])
 def test_names_never_hide_an_article(page):
-    assert site_tree.main_text(f"<body>{page}</body>", set()) == "Text"
+    assert [text for text, _ in site_tree.shown_text(f"<body>{page}</body>")[1]] == ["Text"]
 
 
 def test_archives_round_trip(spark):

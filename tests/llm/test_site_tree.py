@@ -28,6 +28,6 @@ def test_the_tree_alone_finds_menus_adverts_and_footers(spark):
 
 def test_the_tree_alone_gives_the_text_that_tags_and_names_tell(spark, data_root):
     pages = spark.read.parquet(str(data_root / "sf0.1" / "pages.parquet"))
-    told = {r.page_id: site_tree.main_text(r.html or "", set()) for r in pages.collect()}
+    told = {r.page_id: "\n\n".join(text for text, _ in site_tree.shown_text(r.html or "")[1]) for r in pages.collect()}
     alone = {r.page_id: r.text for r in site_tree.extract_text(pages, hints=False).collect()}
     assert alone == told
