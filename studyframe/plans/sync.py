@@ -17,7 +17,7 @@ from studyframe.functions import paths
 from studyframe.plans import files, responses
 from studyframe.sources import upsert
 from studyframe.sources.csv_files import bind_files, read_files
-from studyframe.sources.tables import bounded_listing
+from studyframe.sources.tables import many_small_files
 
 CHANGED = ("NEW", "UPDATED")
 
@@ -53,7 +53,7 @@ def refresh_responses(spark: SparkSession, files_root: str, plan: DataFrame, mas
     if not wanted:
         return False
     root = files_root.rstrip("/")
-    with bounded_listing(spark):
+    with many_small_files(spark):
         read = bind_files(read_files(spark, [f"{root}/{p}" for p in wanted]), root, config.RESPONSE_FIELDS, keep=paths.is_response_file)
         current = upsert.read(spark, table)
         rows = responses.prepare_responses(read.rows, master).select(*current.columns)

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from studyframe import config
 from studyframe.functions import paths
 from studyframe.operators.enrich import excluded_pids
-from studyframe.sources.csv_files import FILE_OPTIONS, bind_files
-from studyframe.sources.tables import bounded_listing
+from studyframe.sources.csv_files import FILE_FORMAT, FILE_OPTIONS, FILE_SCHEMA, bind_files
+from studyframe.sources.tables import many_small_files
 from studyframe.streaming import commits
 
 # Files dated long before they arrive are still new: the stream's age limit is set far out.
@@ -45,9 +45,9 @@ def ingest_new_files(spark: SparkSession, source_root: str, table: str, checkpoi
 
     Files that cannot be bound to their header are listed with the reason in ``<table>_rejected``.
     """
-    stream = (spark.readStream.format("text").options(**FILE_OPTIONS).option("maxFileAge", MAX_FILE_AGE).load(source_root)
-              .select("*", F.col("_metadata.file_path").alias("__path"),
-                      F.col("_metadata.file_modification_time").alias("__mtime")))
+    reader = spark.readStream.format(FILE_FORMAT).schema(FILE_SCHEMA).options(**FILE_OPTIONS).option("maxFileAge", MAX_FILE_AGE)
+    stream = reader.load(source_root).select("*", F.col("_metadata.file_path").alias("__path"),
+                                             F.col("_metadata.file_modification_time").alias("__mtime"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if commits.holds(spark, table, batch_id):
@@ -67,7 +67,7 @@ def ingest_new_files(spark: SparkSession, source_root: str, table: str, checkpoi
         commits.add(spark, table, batch_id)
 
     commits.start(spark, table)
-    with bounded_listing(spark):
+    with many_small_files(spark):
         query = (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True).start())
         query.awaitTermination()

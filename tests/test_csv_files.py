@@ -168,3 +168,31 @@ def test_headers_of_any_width_load_whole(spark, scratch):
     streaming_ingest.ingest_response_files(spark, root, str(scratch / "raw"), str(scratch / "checkpoint"))
     assert {(r["participant_id"], r["line_no"], r["response_raw"]) for r in
             streaming_ingest.read_ingested(spark, str(scratch / "raw")).collect()} == want
+
+
+def test_rows_and_report_come_from_one_reading(spark, scratch):
+    # An invented file that grows after it was read.
+    root, name, row = str(scratch), "101/final/101_D1S1_responses_final_0.csv", "\n101,AB,Dev A,Seated,1,1,misc,t,61.5,60,1.5,7,f,False"
+    write(root, name, FULL + row)
+    read = responses.read_response_files(spark, root)
+    write(root, name, FULL + row * 3)
+    assert read.rows.count() == 1 and read.files.first()["rows"] == 1
+
+
+def most_tasks(spark, group):
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    return max(stage.numTasks for stage in stages if stage)
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, scratch):
+    # Invented files, one in each folder.
+    root, folders = str(scratch / "tree"), 5 * spark.sparkContext.defaultParallelism + 40
+    for pid in range(folders):
+        write(root, f"{pid}/final/{pid}_D1S1_responses_final_0.csv", FULL + f"\n{pid},AB,Dev A,Seated,1,1,misc,t,61.5,60,1.5,7,f,False\n")
+    try:
+        spark.sparkContext.setJobGroup("read-folders", "")
+        assert responses.read_response_files(spark, root).rows.count() == folders
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert most_tasks(spark, "read-folders") < folders
