@@ -193,6 +193,9 @@ def test_many_folders_are_listed_in_few_tasks(spark, scratch):
     try:
         spark.sparkContext.setJobGroup("read-folders", "")
         assert responses.read_response_files(spark, root).rows.count() == folders
+        spark.sparkContext.setJobGroup("ingest-folders", "")
+        streaming_ingest.ingest_response_files(spark, root, str(scratch / "raw"), str(scratch / "checkpoint"))
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    assert most_tasks(spark, "read-folders") < folders
+    assert streaming_ingest.read_ingested(spark, str(scratch / "raw")).count() == folders
+    assert most_tasks(spark, "read-folders") < folders and most_tasks(spark, "ingest-folders") < folders
