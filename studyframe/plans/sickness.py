@@ -85,7 +85,9 @@ def course_types(ratings: DataFrame) -> DataFrame:
     if len(few) < COURSE_TYPES:
         centres = [list(row) for row in few]
     else:
-        points = VectorAssembler(inputCols=names, outputCol="features").transform(courses).persist()
+        # Every task of every step reports to the driver, so there is one part per core, however large the input.
+        points = VectorAssembler(inputCols=names, outputCol="features").transform(courses)
+        points = points.coalesce(max(1, spark.sparkContext.defaultParallelism)).persist()
         models = [KMeans(k=COURSE_TYPES, seed=seed, maxIter=200, tol=1e-6, weightCol="runs").fit(points) for seed in range(STARTS)]
         best = min(models, key=lambda model: model.summary.trainingCost)
         centres = [[float(x) for x in centre] for centre in best.clusterCenters()]

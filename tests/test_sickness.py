@@ -56,6 +56,19 @@ def test_courses_find_planted_types(spark):
     assert all(r["type"] == by_type[int(f[0])] and abs(r["distance"] - 0.2) < 1e-6 for f, r in got.items())
 
 
+def test_courses_are_clustered_in_one_task_per_core(spark, monkeypatch):
+    parts, fit, cores = [], sickness.KMeans.fit, spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(sickness.KMeans, "fit", lambda kmeans, points: parts.append(points.rdd.getNumPartitions()) or fit(kmeans, points))
+    runs = {(str(i), "1"): dict.fromkeys((0, 5, 10, 15), i) for i in range(9)}
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(3 * cores))
+    try:
+        assert sickness.course_types(ratings(spark, runs)).count() == 9
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert max(parts) <= cores
+
+
 def test_few_different_courses_are_types_of_their_own(spark):
     runs = {(name, "1"): dict.fromkeys((0, 5, 10, 15), level) for name, level in (("a", 4), ("b", 0), ("copy of b", 0))}
     got = {r["source_file"]: (r["type"], r["distance"]) for r in sickness.course_types(ratings(spark, runs)).collect()}
