@@ -16,8 +16,7 @@ from studyframe import config
 from studyframe.functions import paths
 from studyframe.plans import files, responses
 from studyframe.sources import upsert
-from studyframe.sources.csv_files import bind_files, read_files
-from studyframe.sources.tables import many_small_files
+from studyframe.sources.csv_files import bind_files
 
 CHANGED = ("NEW", "UPDATED")
 
@@ -46,16 +45,11 @@ def refresh_responses(spark: SparkSession, files_root: str, plan: DataFrame, mas
     A changed file's rows replace all of its earlier rows; other files keep theirs. Returns
     False, writing nothing, when no response file changed.
     """
-    changed = plan.filter(F.col("action").isin(*CHANGED) & paths.is_response_file(F.col("rel_path")))
-    # Only the changed files are read, so the reader is given their paths: one short string
-    # per changed file, which the file listing would hold on the driver anyway.
-    wanted = [r["rel_path"] for r in changed.select("rel_path").collect()]
-    if not wanted:
+    changed = plan.filter(F.col("action").isin(*CHANGED) & paths.is_response_file(F.col("rel_path"))).select("rel_path").distinct()
+    if changed.isEmpty():
         return False
-    root = files_root.rstrip("/")
-    with many_small_files(spark):
-        read = bind_files(read_files(spark, [f"{root}/{p}" for p in wanted]), root, config.RESPONSE_FIELDS, keep=paths.is_response_file)
-        current = upsert.read(spark, table)
-        rows = responses.prepare_responses(read.rows, master).select(*current.columns)
-        keys = changed.select(F.col("rel_path").alias("source_file"))
-        return upsert.upsert(spark, table, keys, rows, "source_file")
+    # Only the changed files are opened; clean rows do not hold a file's size or time.
+    files = changed.select("rel_path", F.lit(None).cast("long").alias("size_bytes"), F.lit(None).cast("timestamp").alias("modified_at"))
+    read = bind_files(files, files_root, config.RESPONSE_FIELDS)
+    rows = responses.prepare_responses(read.rows, master).select(*upsert.read(spark, table).columns)
+    return upsert.upsert(spark, table, changed.select(F.col("rel_path").alias("source_file")), rows, "source_file")

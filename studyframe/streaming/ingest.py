@@ -1,9 +1,9 @@
 """Incremental ingestion of newly arrived CSV files into Parquet tables.
 
-A file stream over the upload folder picks up each new file once; the stream's checkpoint
-records which files were taken, so a stopped job resumes without loss or repeats. Each
-micro-batch holds whole files, so the header binding of the batch reader applies unchanged
-inside ``foreachBatch``. Batch ``N`` is written to ``<table>/batch_id=N`` and then listed as complete
+Each run lists the upload folder and appends the files that are new to ``<table>_arrivals``. A stream
+over these lists picks up each file once; its checkpoint records which lists were taken, so a
+stopped job resumes without loss or repeats. Each micro-batch holds the paths of whole files, so the header
+binding of the batch reader applies unchanged inside ``foreachBatch``. Batch ``N`` is written to ``<table>/batch_id=N`` and then listed as complete
 (:mod:`studyframe.streaming.commits`). A batch replayed after a failure is written anew if it was
 not listed yet, and left alone if it was, so what others have read of it stays true. A table and its
 checkpoint belong together: a new checkpoint needs a new table. Runs use
@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from studyframe import config
 from studyframe.functions import paths
 from studyframe.operators.enrich import excluded_pids
-from studyframe.sources.csv_files import FILE_FORMAT, FILE_OPTIONS, FILE_SCHEMA, bind_files
-from studyframe.sources.tables import many_small_files
+from studyframe.sources import schemas
+from studyframe.sources.csv_files import CSV_FILES, bind_files
+from studyframe.sources.listing import list_files
 from studyframe.streaming import commits
 
-# Files dated long before they arrive are still new: the stream's age limit is set far out.
+# A list that waits long for its turn is still new: the stream's age limit is set far out.
 MAX_FILE_AGE = "36500d"
 
 
@@ -36,6 +37,14 @@ def without_excluded(rows: DataFrame, folder: Column, exclusions: DataFrame) ->
     return tagged.join(excluded, "__pid", "left_anti").drop("__pid")
 
 
+def list_arrivals(spark: SparkSession, source_root: str, arrivals: str, keep: Callable[[Column], Column]) -> None:
+    """Append the files that no earlier run has listed to the ``arrivals``; a file that changes later is not new."""
+    spark.createDataFrame([], schemas.LISTING).write.mode("ignore").parquet(arrivals)
+    known = spark.read.schema(schemas.LISTING).parquet(arrivals).select("rel_path")
+    files = list_files(spark, source_root, CSV_FILES, missing_ok=True).where(keep(F.col("rel_path")))
+    files.join(known, "rel_path", "left_anti").write.mode("append").parquet(arrivals)
+
+
 def ingest_new_files(spark: SparkSession, source_root: str, table: str, checkpoint: str,
                      fields: Sequence[tuple[str, str, str]], keep: Callable[[Column], Column],
                      folder: Callable[[Column], Column], exclusions: DataFrame | None = None,
@@ -46,9 +55,9 @@ def ingest_new_files(spark: SparkSession, source_root: str, table: str, checkpoi
     Files that cannot be bound to their header are listed with the reason in ``<table>_rejected``.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if commits.holds(spark, table, batch_id):
+        if batch.isEmpty() or commits.holds(spark, table, batch_id):
             return
-        read = bind_files(batch, source_root, fields, required, keep, path="__path", modified="__mtime")
+        read = bind_files(batch.where("size_bytes > 0"), source_root, fields, required)
         # A file is taken once, so what keeps its rows out is written down beside the table.
         (read.files.filter("rejected").select("source_file", "rows", "reason").write.mode("overwrite")
          .parquet(f"{table}_rejected/batch_id={batch_id}"))
@@ -63,13 +72,11 @@ def ingest_new_files(spark: SparkSession, source_root: str, table: str, checkpoi
         commits.add(spark, table, batch_id)
 
     commits.start(spark, table)
-    with many_small_files(spark):
-        reader = spark.readStream.format(FILE_FORMAT).schema(FILE_SCHEMA).options(**FILE_OPTIONS).option("maxFileAge", MAX_FILE_AGE)
-        stream = reader.load(source_root).select("*", F.col("_metadata.file_path").alias("__path"),
-                                                 F.col("_metadata.file_modification_time").alias("__mtime"))
-        query = (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
+    list_arrivals(spark, source_root, f"{table}_arrivals", keep)
+    arrivals = spark.readStream.schema(schemas.LISTING).option("maxFileAge", MAX_FILE_AGE).parquet(f"{table}_arrivals")
+    query = (arrivals.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 RAW_RESPONSE_COLUMNS = ("source_file", "line_no", "file_modified", "header", "participant_id", "moderator",

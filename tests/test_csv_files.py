@@ -199,3 +199,18 @@ def test_many_folders_are_listed_in_few_tasks(spark, scratch):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert streaming_ingest.read_ingested(spark, str(scratch / "raw")).count() == folders
     assert most_tasks(spark, "read-folders") < folders and most_tasks(spark, "ingest-folders") < folders
+
+
+def test_folders_are_listed_by_tasks(spark, scratch):
+    from studyframe.sources.listing import list_files
+
+    # Invented files: one of no bytes, one in the root, and names that Spark's sources pass over.
+    for name in ("a/b/c/d/deep.csv", "top.csv", "a/note.txt", "_a/x.csv", "a/.x.csv", "k=1/_x=2/part.csv"):
+        write(str(scratch), name, "x\n")
+    write(str(scratch), "a/none.csv", "", mtime=1_700_000_001.25)
+    listed = list_files(spark, str(scratch), "*.csv")
+    assert listed.inputFiles() == []
+    got = {r["rel_path"]: (r["size_bytes"], r["modified_at"].timestamp()) for r in listed.collect()}
+    assert got == {"a/none.csv": (0, 1_700_000_001.25), **{name: (2, 1_700_000_000) for name in
+                                                           ("a/b/c/d/deep.csv", "top.csv", "k=1/_x=2/part.csv")}}
+    assert list_files(spark, str(scratch / "missing"), missing_ok=True).isEmpty()

@@ -99,6 +99,35 @@ def test_ingest_takes_each_file_once_across_runs(spark, scratch):
                    ("101/final/101_a_responses_final.csv", 2, "2"), ("101/final/101_c_responses_final.csv", 1, "4")]
 
 
+def test_checkpoint_does_not_grow_with_the_files(spark, scratch):
+    # Invented files, many in one run.
+    src, checkpoint, count = str(scratch / "src"), scratch / "ck", 200
+    for i in range(count):
+        write(src, f"101/final/101_{i}_responses_final.csv", FULL + "\n101,AB,Dev A,Seated,1,1,misc,t,60,60,0,1,f,False\n")
+    ingest.ingest_response_files(spark, src, str(scratch / "raw"), str(checkpoint))
+    assert ingest.read_ingested(spark, str(scratch / "raw")).count() == count
+    taken = [line for log in (checkpoint / "sources" / "0").iterdir() if log.name.isdigit() for line in log.read_text().splitlines()]
+    assert len(taken) < count / 2
+
+
+def test_refresh_reads_changed_files_without_collecting_their_paths(spark, scratch, monkeypatch):
+    # Invented files: one replaced, one new, one unchanged whose file must not be read.
+    row, root, table = "101,AB,Dev A,Seated,1,1,misc,t,60,60,0,{},f,False\n", str(scratch / "src"), str(scratch / "clean")
+    names = [f"101/final/101_{i}_responses_final.csv" for i in range(3)]
+    master = spark.createDataFrame([], "row_no long, participant_id string, study_day int, session_name string, "
+                                       "location string, age double, intake_score double")
+    for i, name in enumerate(names):
+        write(root, name, FULL + "\n" + row.format(i))
+    old = spark.createDataFrame([(names[0], 1, 7.0), (names[0], 2, 7.0), (names[2], 1, 7.0)], "source_file string, line_no int, response double")
+    upsert.create(old, table, "source_file")
+    plan = spark.createDataFrame(list(zip(names, ("UPDATED", "NEW", "UNCHANGED"))), "rel_path string, action string")
+    with monkeypatch.context() as driver:
+        driver.setattr(type(plan), "collect", lambda _: 1 / 0)
+        assert sync.refresh_responses(spark, root, plan, master, table)
+    assert sorted(tuple(r) for r in upsert.read(spark, table).select("source_file", "line_no", "response").collect()) == [
+        (names[0], 1, 0.0), (names[1], 1, 1.0), (names[2], 1, 7.0)]
+
+
 def test_live_time_course_follows_arrivals(spark, scratch):
     src, raw = str(scratch / "src"), str(scratch / "raw")
     master = spark.createDataFrame([(1, "101", 1, "Morning", None)],
